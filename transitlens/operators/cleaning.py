@@ -91,11 +91,12 @@ def filter_service_date(df: DataFrame, date_col: str, file_date_col: str = "serv
 
 def light_rail_events(light_rail_in_force: DataFrame) -> DataFrame:
     """Light rail stop events dated their file's day, with cleaned stop names."""
-    df = with_file_date(light_rail_in_force, "light_rail")
-    df = filter_service_date(df, "service_date").filter(F.col("stop_id_start_time").isNotNull())
+    # The feed has its own service_date text; the file's date goes beside it.
+    df = with_file_date(light_rail_in_force, "light_rail", "_file_date")
+    df = filter_service_date(df, "service_date", "_file_date").filter(F.col("stop_id_start_time").isNotNull())
     return df.select(
         F.lit("light_rail").alias("mode"),
-        "service_date",
+        F.col("_file_date").alias("service_date"),
         F.col("stop_id_start_time").alias("trip_key"),
         "row_id",
         F.col("stop_seq").alias("seq"),
