@@ -302,6 +302,373 @@ WITH d AS (
 SELECT mode, day FROM d WHERE (mode, day) NOT IN (SELECT mode, file_date FROM ({DATASET_CATALOG}))
 """
 
+
+# --- the shared trip table and its stop elements -------------------------------------
+
+def _unified(sql: str, bus: bool) -> str:
+    if bus:
+        return f"""
+SELECT mode, service_date, trip_key, trip_name, line, NULL::VARCHAR AS origin, NULL::VARCHAR AS destination,
+       start_time, start_ts, capacity, direction, depot, bus_type, peak_load,
+       list_transform(stops, lambda s: {{'seq': s.seq, 'stop': s.stop, 'event_ts': NULL::TIMESTAMP,
+                                        'scheduled': s.scheduled, 'actual': s.actual, 'load': s.load}}) AS stops
+FROM ({sql})"""
+    return f"""
+SELECT mode, service_date, trip_key, trip_name, line, origin, destination, NULL::VARCHAR AS start_time,
+       start_ts, capacity, direction, NULL::VARCHAR AS depot, NULL::VARCHAR AS bus_type, peak_load,
+       list_transform(stops, lambda s: {{'seq': s.seq, 'stop': s.stop, 'event_ts': s.event_ts,
+                                        'scheduled': NULL::VARCHAR, 'actual': NULL::VARCHAR, 'load': s.load}}) AS stops
+FROM ({sql})"""
+
+
+RAIL_FAMILY_TRIPS = " UNION ALL ".join(_unified(q, False) for q in (RAIL_TRIPS, LIGHT_RAIL_TRIPS, FERRY_TRIPS))
+ALL_TRIPS = RAIL_FAMILY_TRIPS + " UNION ALL " + _unified(BUS_TRIPS, True)
+
+
+def _elements(trips: str) -> str:
+    return f"""
+SELECT t.*, u.pos::INTEGER AS pos, t.stops[u.pos] AS s, t.stops[u.pos].seq AS seq, t.stops[u.pos].stop AS stop,
+       t.stops[u.pos].event_ts AS event_ts, t.stops[u.pos].actual AS actual, t.stops[u.pos].load AS load,
+       coalesce(t.stops[u.pos].load, 0) AS load0, coalesce(t.stops[u.pos + 1].load, 0) AS next_load
+FROM ({trips}) t, unnest(generate_series(1, len(t.stops))) u(pos)"""
+
+
+def _band(load: str, cap: str) -> str:
+    r = f"({load})::DOUBLE / ({cap})"
+    return (f"(CASE WHEN ({load}) IS NULL OR ({cap}) IS NULL THEN NULL "
+            f"WHEN ({cap}) = 0 THEN CASE WHEN ({load}) < 0 THEN 'green' ELSE 'maroon' END "
+            f"WHEN {r} = 0 THEN 'grey' WHEN {r} <= 0.25 THEN 'green' WHEN {r} <= 0.5 THEN 'darkorange' "
+            f"WHEN {r} <= 0.75 THEN 'red' ELSE 'maroon' END)")
+
+
+def _delta_band(delta: str, cap: str) -> str:
+    r = f"(({delta})::DOUBLE / ({cap}) + 0.5)"
+    return (f"(CASE WHEN ({delta}) IS NULL OR ({cap}) IS NULL THEN NULL "
+            f"WHEN ({cap}) = 0 THEN CASE WHEN ({delta}) < 0 THEN 'green' ELSE 'maroon' END "
+            f"WHEN {r} = 0 THEN 'grey' WHEN {r} <= 0.25 THEN 'green' WHEN {r} <= 0.5 THEN 'darkorange' "
+            f"WHEN {r} <= 0.75 THEN 'red' ELSE 'maroon' END)")
+
+
+def _eff(line: str = "line", cap: str = "capacity") -> str:
+    return f"(CASE WHEN {line} IN ('M1', 'L2', 'L3') THEN {cap} * 2 ELSE {cap} END)"
+
+
+def _direction_label(col: str = "direction") -> str:
+    return (f"(CASE WHEN {col} IN ('Up', 'Inbound') THEN 'Towards City' "
+            f"WHEN {col} IN ('Down', 'Outbound') THEN 'Away from City' ELSE {col} END)")
+
+
+def _title(col: str) -> str:
+    low = f"lower({col})"
+    ch = f"substr({low}, i, 1)"
+    prev = f"substr({low}, i - 1, 1)"
+    return (f"(CASE WHEN {col} IS NOT NULL THEN array_to_string(list_transform(generate_series(1, length({low})), "
+            f"lambda i: CASE WHEN regexp_matches({ch}, '\\p{{L}}') AND (i = 1 OR NOT regexp_matches({prev}, "
+            f"'[A-Za-z0-9_]')) THEN upper({ch}) ELSE {ch} END), '') END)")
+
+
+_ALL_EL = _elements(ALL_TRIPS)
+_RF_EL = _elements(RAIL_FAMILY_TRIPS)
+_BUS_EL = _elements(_unified(BUS_TRIPS, True))
+_K = "mode, service_date, trip_key"
+
+OUTPUT_COUNTS = f"SELECT mode, service_date, count(*) AS trips FROM ({ALL_TRIPS}) GROUP BY mode, service_date"
+
+EXPLODE_STOPS = f"""
+SELECT {_K}, pos, s.seq AS seq, s.stop AS stop, s.event_ts AS event_ts, s.scheduled AS scheduled,
+       s.actual AS actual, s.load AS load FROM ({_ALL_EL})"""
+
+LOAD_DELTA = f"SELECT {_K}, pos, seq, load0 AS load, next_load - load0 AS delta FROM ({_ALL_EL})"
+
+DEPARTURE_LOAD = f"SELECT {_K}, pos, load0 AS load, next_load AS departure_load FROM ({_RF_EL})"
+
+LOAD_BAND = f"SELECT {_K}, pos, load, capacity, {_band('load', 'capacity')} AS band FROM ({_ALL_EL})"
+
+DELTA_BAND = f"""
+SELECT {_K}, pos, next_load - load0 AS delta, capacity, {_delta_band('next_load - load0', 'capacity')} AS delta_band
+FROM ({_ALL_EL})"""
+
+LOAD_PERCENT = f"""
+SELECT service_date, trip_key, pos, load, capacity,
+       CASE WHEN load IS NULL THEN NULL WHEN load = 0 THEN 0 WHEN capacity IS NULL OR capacity = 0 THEN NULL
+            ELSE floor(100 * load::BIGINT / capacity::DOUBLE)::INTEGER END AS percent
+FROM ({_BUS_EL})"""
+
+DISPLAY_LABELS = f"""
+SELECT {_K}, pos,
+       CASE mode WHEN 'rail' THEN 'Trains' WHEN 'light_rail' THEN 'Light Rail' WHEN 'ferry' THEN 'Ferries'
+                 WHEN 'bus' THEN 'Buses' END AS mode_name,
+       {_direction_label()} AS direction_label,
+       CASE WHEN load = 0 THEN '0-20' ELSE load::VARCHAR END AS load_label,
+       CASE WHEN next_load - load0 > 0 THEN '+' || (next_load - load0)::VARCHAR
+            ELSE (next_load - load0)::VARCHAR END AS delta_label,
+       stop || ' - ' || (CASE WHEN mode = 'bus' THEN substr(actual, 1, 5) ELSE strftime(event_ts, '%H:%M') END)
+         AS point_label
+FROM ({_ALL_EL})"""
+
+TIME_LABELS = f"""
+SELECT {_K}, strftime(service_date, '%a %d %b %Y') AS date_label, strftime(service_date, '%Y%m%d') AS day_key,
+       strftime(service_date, '%Y-%m') AS month_key, strftime(service_date, '%Y-%m-%d') AS iso_day,
+       CASE WHEN mode = 'bus' THEN substr(start_time, 1, 5) ELSE strftime(start_ts, '%H:%M') END AS time_label
+FROM ({ALL_TRIPS})"""
+
+FIRST_VISIT = f"""
+SELECT {_K}, stop AS station, arg_min({{'t': event_ts}}, pos).t AS first_ts, count(*) AS visits
+FROM ({_RF_EL}) WHERE stop IS NOT NULL GROUP BY {_K}, stop"""
+
+LAST_TRIP_PER_NAME = f"""
+SELECT mode, service_date, trip_name, max(trip_key) AS trip_key, count(*) AS n_trips
+FROM ({ALL_TRIPS}) WHERE trip_name IS NOT NULL GROUP BY mode, service_date, trip_name"""
+
+STOP_TRIP_INDEX = f"""
+SELECT mode, service_date, stop, list(trip_key ORDER BY trip_key) AS trip_keys, count(*) AS visits
+FROM ({_ALL_EL}) WHERE stop IS NOT NULL GROUP BY mode, service_date, stop"""
+
+ROUTE_TRIP_INDEX = f"""
+SELECT service_date, upper(line) AS route, list(trip_key ORDER BY trip_key) AS trip_keys
+FROM ({BUS_TRIPS}) WHERE line IS NOT NULL GROUP BY service_date, upper(line)"""
+
+STATION_LIST = f"""
+SELECT mode, station, row_number() OVER (PARTITION BY mode ORDER BY station)::INTEGER AS ordinal
+FROM (SELECT DISTINCT mode, stop AS station FROM ({_RF_EL}) WHERE stop IS NOT NULL)"""
+
+STATION_BOARD = f"""
+SELECT {_K}, pos, stop AS station, trip_name, line, {_direction_label()} AS direction_label, origin, destination,
+       first_value(event_ts) OVER (PARTITION BY {_K}, stop ORDER BY pos) AS at, event_ts AS visit_ts, peak_load,
+       {_eff()} AS effective_capacity, {_band('peak_load', _eff())} AS band
+FROM ({_RF_EL})"""
+
+TRIP_PROFILE = f"""
+SELECT {_K}, pos, seq, stop, event_ts, strftime(event_ts, '%H:%M') AS time_label, load0 AS load,
+       next_load - load0 AS delta, next_load AS departure_load, {_band('load0', _eff())} AS band,
+       {_delta_band('next_load - load0', _eff())} AS delta_band,
+       bool_and(next_load = 0) OVER (PARTITION BY {_K}) AS empty_trip
+FROM ({_RF_EL})"""
+
+BUS_TRIP_PROFILE = f"""
+SELECT e.service_date, e.trip_key, e.pos, e.seq, e.stop, d.name AS stop_name, e.actual,
+       substr(e.actual, 1, 5) AS time_label, coalesce(d.name, e.stop) || ' - ' || substr(e.actual, 1, 5) AS label,
+       e.load0 AS load, e.next_load - e.load0 AS delta, {_band('e.load0', 'e.capacity')} AS band,
+       {_delta_band('e.next_load - e.load0', 'e.capacity')} AS delta_band
+FROM ({_BUS_EL}) e LEFT JOIN ({BUS_STOP_DIMENSION}) d ON d.stop_id = e.stop"""
+
+ATTACH_STOP_NAMES = f"""
+SELECT e.service_date, e.trip_key, e.pos, e.stop, d.name AS stop_name
+FROM ({_BUS_EL}) e LEFT JOIN ({BUS_STOP_DIMENSION}) d ON d.stop_id = e.stop"""
+
+ENDPOINT_SUBURBS = f"""
+WITH t AS (SELECT service_date, trip_key, stops[1].stop AS first_stop, stops[-1].stop AS last_stop
+           FROM ({BUS_TRIPS})),
+d AS (SELECT stop_id, {_title('suburb')} AS title FROM ({BUS_STOP_DIMENSION}))
+SELECT t.service_date, t.trip_key, t.first_stop, t.last_stop, a.title AS origin, b.title AS destination
+FROM t LEFT JOIN d a ON a.stop_id = t.first_stop LEFT JOIN d b ON b.stop_id = t.last_stop"""
+
+ROUTE_BOARD = f"""
+WITH e AS ({ENDPOINT_SUBURBS})
+SELECT t.service_date, t.trip_key, t.line, {_direction_label('t.direction')} AS direction_label,
+       e.origin AS origin_suburb, e.destination AS destination_suburb, t.start_time, t.start_ts, t.peak_load,
+       t.capacity,
+       CASE WHEN t.peak_load = 0 THEN 0 WHEN t.capacity IS NULL OR t.capacity = 0 THEN NULL
+            ELSE floor(100 * t.peak_load::BIGINT / t.capacity::DOUBLE)::INTEGER END AS peak_percent,
+       {_band('t.peak_load', 't.capacity')} AS band
+FROM ({BUS_TRIPS}) t JOIN e USING (service_date, trip_key)"""
+
+TRIP_SUMMARY = f"""
+WITH e AS ({ENDPOINT_SUBURBS})
+SELECT t.mode, t.service_date, t.trip_key, t.trip_name, t.line,
+       CASE WHEN t.mode = 'bus' THEN e.origin ELSE t.origin END AS origin,
+       CASE WHEN t.mode = 'bus' THEN e.destination ELSE t.destination END AS destination,
+       t.start_ts, strftime(t.start_ts, '%Y-%m-%d %H:%M') AS start_label, t.capacity, t.bus_type, t.depot
+FROM ({ALL_TRIPS}) t LEFT JOIN e ON t.mode = 'bus' AND e.service_date = t.service_date AND e.trip_key = t.trip_key"""
+
+TRIPS_FOR_KEYS = f"""
+SELECT {_K}, line, len(list_filter(stops, lambda s: s.stop = 'Central Junction'))::BIGINT AS matches
+FROM ({ALL_TRIPS}) WHERE len(list_filter(stops, lambda s: s.stop = 'Central Junction')) > 0"""
+
+LINE_DAILY_CROWDING = f"""
+SELECT mode, service_date, line, count(*) AS trips,
+       count(*) FILTER (WHERE {_band('peak_load', _eff())} IN ('red', 'maroon')) AS crowded,
+       max(peak_load) AS max_peak
+FROM ({ALL_TRIPS}) GROUP BY mode, service_date, line"""
+
+TOP_BOARDING_STOPS = f"""
+SELECT mode, rank, stop, boardings FROM (
+  SELECT mode, stop, boardings,
+         row_number() OVER (PARTITION BY mode ORDER BY boardings DESC, stop)::INTEGER AS rank
+  FROM (SELECT mode, stop, sum(greatest(next_load - load0, 0))::BIGINT AS boardings
+        FROM ({_ALL_EL}) WHERE stop IS NOT NULL GROUP BY mode, stop))
+WHERE rank <= 20"""
+
+STATION_HOURLY_LOAD = f"""
+SELECT mode, stop AS station, hour(event_ts)::INTEGER AS hour,
+       CASE WHEN isodow(service_date) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_type,
+       count(*) AS events, avg(load) AS mean_load, max(load) AS max_load
+FROM ({_RF_EL}) WHERE stop IS NOT NULL AND event_ts IS NOT NULL AND load IS NOT NULL
+GROUP BY ALL"""
+
+DOWNSAMPLE_BUS_PROFILE = f"""
+WITH t AS (
+  SELECT service_date, trip_key, list_transform(stops, lambda s: coalesce(s.load, 0)) AS l,
+         len(stops) AS n, ceil(len(stops) / 12)::INTEGER AS st
+  FROM ({BUS_TRIPS}) WHERE len(stops) > 0
+),
+w AS (
+  SELECT service_date, trip_key, w AS point, ((w - 1) * st + 1)::INTEGER AS first_pos,
+         list_avg(l[(w - 1) * st + 1 : least(w * st, n)])::DOUBLE AS value, false AS is_tail
+  FROM t, unnest(generate_series(1, ceil(n / st)::INTEGER)) u(w)
+)
+SELECT service_date, trip_key, point::INTEGER AS point, first_pos, value, is_tail FROM w
+UNION ALL
+SELECT service_date, trip_key, (ceil(n / st) + 1)::INTEGER, n::INTEGER, l[n]::DOUBLE, true
+FROM t WHERE n % st <> 1"""
+
+EMPTY_TRIP_FLAGS = f"""
+SELECT {_K}, bool_and(next_load = 0) AS empty FROM ({_RF_EL}) GROUP BY {_K}
+UNION ALL
+SELECT 'bus', service_date, trip_key, bool_and(value = 0) FROM ({DOWNSAMPLE_BUS_PROFILE})
+GROUP BY service_date, trip_key"""
+
+PEAK_LOAD_SERIES = f"""
+SELECT service_date, line, direction,
+       row_number() OVER (PARTITION BY service_date, line, direction ORDER BY start_ts NULLS LAST, trip_key)::INTEGER
+         AS point, trip_key, start_ts, peak_load
+FROM ({BUS_TRIPS}) WHERE direction IN ('Inbound', 'Outbound')"""
+
+ROUTE_LABELS = f"""
+SELECT l.route, d.long_name, CASE WHEN d.long_name IS NULL THEN l.route ELSE l.route || ' - ' || d.long_name END
+         AS label
+FROM (SELECT DISTINCT line AS route FROM ({BUS_TRIPS}) WHERE line IS NOT NULL) l
+LEFT JOIN ({BUS_ROUTE_DIMENSION}) d USING (route)"""
+
+SEARCH_ROUTES = f"SELECT route, label FROM ({ROUTE_LABELS}) WHERE contains(lower(label), 'ton')"
+
+FILTER_BOARD_FACETS = f"""
+SELECT mode, service_date, trip_key, pos, station, line, direction_label, origin, destination, "at", peak_load, band
+FROM ({STATION_BOARD}) WHERE line IN ('T1', 'M1') AND direction_label IN ('Towards City')"""
+
+
+def _any_contains(word: str) -> str:
+    cols = ["trip_name", "line", "direction_label", "origin", "destination", "strftime(\"at\", '%H:%M')",
+            "peak_load::VARCHAR", "band"]
+    return "(" + " OR ".join(f"coalesce(contains(lower({c}), '{word}'), false)" for c in cols) + ")"
+
+
+SEARCH_BOARD_TEXT = f"""
+SELECT mode, service_date, trip_key, pos, station FROM ({STATION_BOARD})
+WHERE {_any_contains('central')} AND {_any_contains('towards')}"""
+
+FACET_COUNTS = f"""
+WITH b AS ({STATION_BOARD})
+SELECT 'line' AS facet, line AS value, count(*) AS rows FROM b GROUP BY line
+UNION ALL SELECT 'direction_label', direction_label, count(*) FROM b GROUP BY direction_label
+UNION ALL SELECT 'origin', origin, count(*) FROM b GROUP BY origin
+UNION ALL SELECT 'destination', destination, count(*) FROM b GROUP BY destination"""
+
+PAGE_BOARD = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY "at" NULLS LAST, mode, service_date, trip_key, pos) AS rank,
+         mode, service_date, trip_key, pos, station, line, "at", peak_load, band FROM ({STATION_BOARD}))
+WHERE rank BETWEEN 1 AND 10"""
+
+SHORTEN_TRIP_NAMES = f"""
+SELECT {_K}, line,
+       CASE WHEN line = 'M1' AND ends_with(trip_key, ':1000') THEN substr(trip_key, 10, 7)
+            WHEN regexp_full_match(line, 'F[0-9]') THEN split_part(trip_key, '-', 1) || '-'
+                 || string_split(string_split(trip_key, '-')[-1], '.')[-1]
+            ELSE trip_key END AS trip_name
+FROM ({RAIL_FAMILY_TRIPS})"""
+
+EFFECTIVE_CAPACITY = f"SELECT {_K}, line, capacity, {_eff()}::INTEGER AS effective_capacity FROM ({RAIL_FAMILY_TRIPS})"
+
+TRIP_ENDPOINTS = f"SELECT {_K}, origin, destination FROM ({RAIL_FAMILY_TRIPS}) WHERE mode <> 'rail'"
+
+TITLE_CASE_SUBURBS = f"SELECT DISTINCT suburb, {_title('suburb')} AS title FROM bus_feed WHERE suburb IS NOT NULL"
+
+# --- conformed raw rows --------------------------------------------------------------
+
+CONFORM_FEEDS = f"""
+SELECT 'rail' AS mode, row_id, {_file_date('RLOC')} AS service_date, trip_name AS trip_key, node_seq_order AS seq,
+       act_stop_stn AS stop, coalesce(act_stn_dprt_time, act_stn_arrv_time, pln_stn_dprt_time) AS event_time,
+       trip_zone AS line, segment_direction AS direction, seat_capacity AS capacity, occupancy_range
+FROM {_in_force('rail_feed')} WHERE contains(card_type, 'All card types')
+UNION ALL
+SELECT 'light_rail', row_id, {_file_date('LLOC')}, stop_id_start_time, stop_seq, orig_stn, act_stn_dprt_time,
+       route_id, direction, seat_capacity, occupancy_range FROM {_in_force('light_rail_feed')}
+UNION ALL
+SELECT 'ferry', row_id, {_file_date('FLOC')}, run_number, stop_seq, location, deprt_actual, route_desc, direction,
+       capacity, occupancy_range FROM {_in_force('ferry_feed')}
+UNION ALL
+SELECT 'bus', row_id, {_file_date('BLOC')}, trip_id, transit_stop_sequence, transit_stop, actual_arrive_time, route,
+       direction, total_capacity, occupancy_range FROM {_in_force('bus_feed')}"""
+
+NEST_STOPS = f"""
+SELECT {_K}, count(*)::INTEGER AS n_stops,
+       list({{'seq': seq, 'stop': stop, 'event_time': event_time, 'row_id': row_id}} ORDER BY seq NULLS LAST, row_id)
+         AS stops
+FROM ({CONFORM_FEEDS}) WHERE trip_key IS NOT NULL GROUP BY {_K}"""
+
+TRIP_ATTRIBUTES = f"""
+WITH g AS (
+  SELECT {_K},
+         arg_min({{'l': line, 'd': direction, 'c': capacity}}, CASE WHEN mode = 'rail' THEN [0::BIGINT, 0::BIGINT, row_id]
+                 ELSE {_SEQ_ORDER} END) AS f,
+         arg_min(line, {_SEQ_ORDER}) FILTER (WHERE line IS NOT NULL) AS nl,
+         arg_min(direction, {_SEQ_ORDER}) FILTER (WHERE direction IS NOT NULL) AS nd,
+         arg_min(capacity, {_SEQ_ORDER}) FILTER (WHERE capacity IS NOT NULL) AS nc
+  FROM ({CONFORM_FEEDS}) WHERE trip_key IS NOT NULL GROUP BY {_K})
+SELECT {_K}, CASE WHEN mode = 'bus' THEN nl ELSE f.l END AS line,
+       CASE WHEN mode = 'bus' THEN nd ELSE f.d END AS direction,
+       CASE WHEN mode = 'bus' THEN nc ELSE f.c END AS capacity
+FROM g"""
+
+TRIP_START_TIME = f"""
+WITH g AS (
+  SELECT {_K}, min({_ts('event_time')}) FILTER (WHERE mode <> 'bus') AS ts,
+         min(event_time) FILTER (WHERE mode = 'bus') AS clock
+  FROM ({CONFORM_FEEDS}) WHERE trip_key IS NOT NULL GROUP BY {_K})
+SELECT {_K}, CASE WHEN mode = 'bus' THEN clock ELSE strftime(ts, '%Y-%m-%d %H:%M:%S') END AS start_text,
+       CASE WHEN mode = 'bus' THEN {_clock_ts('service_date', 'clock')} ELSE ts END AS start_ts
+FROM g"""
+
+PEAK_LOAD = f"""
+SELECT {_K}, max(coalesce({_floor()}, 0))::INTEGER AS peak_load
+FROM ({CONFORM_FEEDS}) WHERE trip_key IS NOT NULL GROUP BY {_K}"""
+
+# --- validation -------------------------------------------------------------------------
+
+_CHECKS = {
+    "rail": ("RLOC", "trip_name", "node_seq_order", "act_stop_stn",
+             ("act_stn_arrv_time", "act_stn_dprt_time", "pln_stn_dprt_time")),
+    "light_rail": ("LLOC", "stop_id_start_time", "stop_seq", "orig_stn", ("act_stn_dprt_time",)),
+    "ferry": ("FLOC", "run_number", "stop_seq", "location", ("deprt_actual",)),
+    "bus": ("BLOC", "trip_id", "transit_stop_sequence", "transit_stop", ("schd_arrive_time", "actual_arrive_time")),
+}
+
+
+def _problem(mode: str) -> str:
+    feed, trip, seq, stop, times = _CHECKS[mode]
+    if mode == "bus":
+        bad = [f"({t} IS NOT NULL AND NOT regexp_full_match({t}, '([0-3][0-9]|4[0-7]):[0-5][0-9]:[0-5][0-9]'))"
+               for t in times]
+    else:
+        bad = [f"({t} IS NOT NULL AND {_ts(t)} IS NULL)" for t in times]
+    return (f"CASE WHEN {_file_date(feed)} IS NULL THEN 'bad_file' WHEN {trip} IS NULL THEN 'no_trip' "
+            f"WHEN {seq} IS NULL THEN 'no_seq' WHEN {stop} IS NULL THEN 'no_stop' "
+            f"WHEN {' OR '.join(bad)} THEN 'bad_time' "
+            f"WHEN occupancy_range IS NULL OR NOT regexp_full_match(occupancy_range, '[0-9]+-[0-9]+') THEN 'bad_range' END")
+
+
+VALIDATE_FEEDS = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{m}' AS mode, row_id, feed_file, {_problem(m)} AS problem FROM {m}_feed) "
+    f"WHERE problem IS NOT NULL" for m in _CHECKS)
+
+FEED_QUALITY_REPORT = " UNION ALL ".join(f"""
+SELECT '{m}' AS mode, file_date, problem, count(*) FILTER (WHERE problem IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE problem IS NOT NULL) / (SELECT count(*) FROM {m}_feed x
+         WHERE {_file_date(c[0]).replace('feed_file', 'x.feed_file')} IS NOT DISTINCT FROM t.file_date) AS share
+FROM (SELECT {_file_date(c[0])} AS file_date, {_problem(m)} AS problem FROM {m}_feed) t
+WHERE problem IS NOT NULL GROUP BY file_date, problem""" for m, c in _CHECKS.items())
+
 REFERENCE_SQL = {
     "rail_trips": RAIL_TRIPS,
     "light_rail_trips": LIGHT_RAIL_TRIPS,
@@ -327,4 +694,49 @@ REFERENCE_SQL = {
     "delivery_audit": DELIVERY_AUDIT,
     "dataset_catalog": DATASET_CATALOG,
     "missing_days": MISSING_DAYS,
+    "output_counts": OUTPUT_COUNTS,
+    "explode_stops": EXPLODE_STOPS,
+    "load_delta": LOAD_DELTA,
+    "departure_load": DEPARTURE_LOAD,
+    "load_band": LOAD_BAND,
+    "delta_band": DELTA_BAND,
+    "load_percent": LOAD_PERCENT,
+    "display_labels": DISPLAY_LABELS,
+    "time_labels": TIME_LABELS,
+    "first_visit": FIRST_VISIT,
+    "last_trip_per_name": LAST_TRIP_PER_NAME,
+    "stop_trip_index": STOP_TRIP_INDEX,
+    "route_trip_index": ROUTE_TRIP_INDEX,
+    "station_list": STATION_LIST,
+    "station_board": STATION_BOARD,
+    "trip_profile": TRIP_PROFILE,
+    "bus_trip_profile": BUS_TRIP_PROFILE,
+    "attach_stop_names": ATTACH_STOP_NAMES,
+    "endpoint_suburbs": ENDPOINT_SUBURBS,
+    "route_board": ROUTE_BOARD,
+    "trip_summary": TRIP_SUMMARY,
+    "trips_for_keys": TRIPS_FOR_KEYS,
+    "line_daily_crowding": LINE_DAILY_CROWDING,
+    "top_boarding_stops": TOP_BOARDING_STOPS,
+    "station_hourly_load": STATION_HOURLY_LOAD,
+    "downsample_bus_profile": DOWNSAMPLE_BUS_PROFILE,
+    "empty_trip_flags": EMPTY_TRIP_FLAGS,
+    "peak_load_series": PEAK_LOAD_SERIES,
+    "route_labels": ROUTE_LABELS,
+    "search_routes": SEARCH_ROUTES,
+    "filter_board_facets": FILTER_BOARD_FACETS,
+    "search_board_text": SEARCH_BOARD_TEXT,
+    "facet_counts": FACET_COUNTS,
+    "page_board": PAGE_BOARD,
+    "shorten_trip_names": SHORTEN_TRIP_NAMES,
+    "effective_capacity": EFFECTIVE_CAPACITY,
+    "trip_endpoints": TRIP_ENDPOINTS,
+    "title_case_suburbs": TITLE_CASE_SUBURBS,
+    "conform_feeds": CONFORM_FEEDS,
+    "nest_stops": NEST_STOPS,
+    "trip_attributes": TRIP_ATTRIBUTES,
+    "trip_start_time": TRIP_START_TIME,
+    "peak_load": PEAK_LOAD,
+    "validate_feeds": VALIDATE_FEEDS,
+    "feed_quality_report": FEED_QUALITY_REPORT,
 }
