@@ -21,16 +21,23 @@ def _loads() -> Column:
     return F.transform("stops", lambda s: F.coalesce(s["load"], F.lit(0)))
 
 
+def with_loads(trips: DataFrame, name: str = "_loads") -> DataFrame:
+    """Adds the trip's loads with null read as 0, computed once per trip so
+    that per-element lambdas read it instead of rebuilding it."""
+    return trips.withColumn(name, _loads())
+
+
 def elements(trips: DataFrame, trip_cols=(), keys=TRIP_KEY) -> DataFrame:
     """One row per stop element with its 1-based ``pos`` and neighbours.
 
     Adds ``load0`` (null read as 0), ``next_load`` (the next element's
     ``load0``, 0 after the last) and ``next_by_seq`` (``load0`` of the element
     at position ``seq + 1``, 0 if none).  Trips with no stops give no rows.
+    Each element reads its neighbours by index in O(1).
     """
     names = trips.schema["stops"].dataType.elementType.names
     fields = [f for f in _ELEMENT_FIELDS if f in names]
-    loads = _loads()
+    loads = F.col("_loads")
     arr = F.transform("stops", lambda s, i: F.struct(
         (i + 1).alias("pos"),
         *[s[f].alias(f) for f in fields],
@@ -38,7 +45,7 @@ def elements(trips: DataFrame, trip_cols=(), keys=TRIP_KEY) -> DataFrame:
         F.coalesce(F.get(loads, i + 1), F.lit(0)).alias("next_load"),
         F.coalesce(F.get(loads, s["seq"]), F.lit(0)).alias("next_by_seq"),
     ))
-    return trips.select(*keys, *trip_cols, F.inline(arr))
+    return with_loads(trips).select(*keys, *trip_cols, F.inline(arr))
 
 
 def explode_stops(trips: DataFrame) -> DataFrame:
@@ -69,36 +76,40 @@ def departure_load(trips: DataFrame) -> DataFrame:
         F.col("next_load").cast("int").alias("departure_load"))
 
 
-def rail_empty_flag() -> Column:
-    """True when every departure load is 0, i.e. all loads after the first."""
-    loads = _loads()
+def rail_empty_flag(loads_col: str = "_loads") -> Column:
+    """True when every departure load is 0, i.e. all loads after the first
+    (reads the loads column made by :func:`with_loads`)."""
+    loads = F.col(loads_col)
     return F.forall(F.slice(loads, 2, F.greatest(F.size(loads), F.lit(1))), lambda x: x == 0)
 
 
-def downsample_array(max_points: int | None = presets.SERIES_MAX_POINTS, step: int | None = None) -> Column:
+def downsample_array(loads_col: str = "_loads", max_points: int | None = presets.SERIES_MAX_POINTS,
+                     step: int | None = None) -> Column:
     """Downsampled load series of a trip as an array of
-    ``struct(point, first_pos, value, is_tail)``.
+    ``struct(point, first_pos, value, is_tail)``, from the loads column made
+    by :func:`with_loads`.
 
     With ``n`` loads and ``step = ceil(n / max_points)`` (or a fixed
     ``step``), window ``w`` averages positions ``(w-1)*step+1`` to
     ``min(w*step, n)`` over its true size.  Unless ``n % step == 1`` the last
     load is appended as a tail point.
     """
-    loads = _loads()
+    loads = F.col(loads_col)
     n = F.size(loads)
     st = F.lit(step) if step else F.ceil(n / F.lit(max_points)).cast("int")
     n_windows = F.ceil(n / st).cast("int")
-    windows = F.transform(
-        F.sequence(F.lit(1), n_windows),
-        lambda w: F.struct(
+
+    def window(w):
+        part = F.slice(loads, (w - 1) * st + 1, st)
+        total = F.aggregate(part, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+        return F.struct(
             w.alias("point"),
             ((w - 1) * st + 1).alias("first_pos"),
-            (F.aggregate(F.slice(loads, (w - 1) * st + 1, st), F.lit(0).cast("bigint"),
-                         lambda acc, x: acc + x).cast("double")
-             / F.size(F.slice(loads, (w - 1) * st + 1, st))).alias("value"),
+            (total.cast("double") / F.size(part)).alias("value"),
             F.lit(False).alias("is_tail"),
-        ),
-    )
+        )
+
+    windows = F.transform(F.sequence(F.lit(1), n_windows), window)
     tail = F.array(F.struct(
         (n_windows + 1).alias("point"), n.alias("first_pos"),
         F.element_at(loads, -1).cast("double").alias("value"), F.lit(True).alias("is_tail"),
@@ -110,7 +121,8 @@ def downsample_array(max_points: int | None = presets.SERIES_MAX_POINTS, step: i
 def downsample_profile(trips: DataFrame, max_points: int = presets.SERIES_MAX_POINTS,
                        step: int | None = None) -> DataFrame:
     """One row per point of each trip's downsampled load series."""
-    return trips.select("service_date", "trip_key", F.inline(downsample_array(max_points, step))).select(
+    t = with_loads(trips)
+    return t.select("service_date", "trip_key", F.inline(downsample_array("_loads", max_points, step))).select(
         "service_date", "trip_key", F.col("point").cast("int").alias("point"),
         F.col("first_pos").cast("int").alias("first_pos"), "value", "is_tail")
 
@@ -121,8 +133,8 @@ def empty_trip_flags(trips: DataFrame, max_points: int = presets.SERIES_MAX_POIN
     Rail family: every departure load is 0 (the first stop's load is
     ignored).  Bus: every point of the downsampled series is 0.
     """
-    bus_empty = F.forall(downsample_array(max_points), lambda p: p["value"] == 0)
-    return trips.filter(F.size("stops") > 0).select(
+    bus_empty = F.forall(downsample_array("_loads", max_points), lambda p: p["value"] == 0)
+    return with_loads(trips).filter(F.size("stops") > 0).select(
         *TRIP_KEY,
         F.when(F.col("mode") == "bus", bus_empty).otherwise(rail_empty_flag()).alias("empty"),
     )

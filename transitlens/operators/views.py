@@ -14,7 +14,7 @@ from transitlens import presets
 from transitlens.functions import loads as L
 from transitlens.functions import text as T
 from transitlens.functions import times as TM
-from transitlens.operators.elements import elements, rail_empty_flag
+from transitlens.operators.elements import elements, rail_empty_flag, with_loads
 from transitlens.operators.joins import broadcast_if_small
 from transitlens.operators.trips import TRIP_KEY
 
@@ -66,7 +66,7 @@ def trip_profile(trips: DataFrame, trip_key: str | None = None) -> DataFrame:
     next stop, departure load, both bands and the empty-trip flag."""
     if trip_key is not None:
         trips = trips.filter(F.col("trip_key") == trip_key)
-    trips = trips.withColumn("_empty", rail_empty_flag())
+    trips = with_loads(trips).withColumn("_empty", rail_empty_flag()).drop("_loads")
     el = elements(trips, trip_cols=["line", "capacity", "_empty"])
     eff = L.effective_capacity("line", "capacity")
     delta = (F.col("next_load") - F.col("load0")).cast("int")
