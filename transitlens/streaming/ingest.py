@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from transitlens import presets
 from transitlens.operators import cleaning, dimensions, stats
 from transitlens.operators.joins import broadcast_if_small
-from transitlens.operators.trips import TRIP_COLUMNS
+from transitlens.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA
 from transitlens.plans.feeds import FeedSet
 from transitlens.sources import tables
 
@@ -162,7 +162,7 @@ def run_ingest(spark: SparkSession, landing: str, tables_root: str, out: str, ch
 
 def stored_trips(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """The trip table kept current by the ingestion."""
-    return spark.read.parquet(layout.trips).select(*TRIP_COLUMNS)
+    return spark.read.schema(TRIP_SCHEMA).parquet(layout.trips).select(*TRIP_COLUMNS)
 
 
 def stored_counts(spark: SparkSession, layout: IngestLayout) -> DataFrame:
