@@ -45,11 +45,13 @@ def missing_days(spark: SparkSession, catalog: DataFrame, start, end,
     """
     start = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
     end = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
+    if start > end:
+        return spark.createDataFrame([], "mode string, day date")
     base = spark.range(1).select(
         F.explode(F.array(*[F.lit(m) for m in modes])).alias("mode"),
         F.lit(start).alias("_s"), F.lit(end).alias("_e"),
     )
-    days = base.filter(F.col("_s") <= F.col("_e")).select(
+    days = base.select(
         "mode", F.explode(F.sequence("_s", "_e", F.expr("INTERVAL 1 DAY"))).alias("day"))
     have = catalog.select("mode", F.col("file_date").alias("day"))
     return days.join(have, ["mode", "day"], "left_anti")
