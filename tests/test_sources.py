@@ -136,3 +136,21 @@ def test_slim_export_writes_one_file_per_day(spark, scratch, tmp_path):
 def test_norm_helper_handles_nested_rows(spark):
     row = spark.createDataFrame([([(1, "a")],)], "x array<struct<a:int,b:string>>").first()
     assert norm(row.x) == ((("a", 1), ("b", "a")),)
+
+
+def test_rail_trips_from_landed_files_equal_table_trips(spark, tmp_path):
+    from transitlens.plans.landed_trips import rail_trips_from_files
+    from transitlens.sources import tables
+
+    root = data_dir("sf0.001")
+    rail = tables.in_force(tables.read_feed(spark, root, "rail")).toPandas()
+    folder = str(tmp_path)
+    cols = [c for c in rail.columns if c not in ("feed_file", "landed_at")]
+    for i, (name, part) in enumerate(rail.groupby("feed_file")):
+        order = cols if i % 2 else list(reversed(cols))
+        part = part.sort_values("row_id")[order].astype(object).where(part[order].notna(), "")
+        lines = ["|".join(order)] + ["|".join(str(v) for v in row) for row in part.itertuples(index=False)]
+        write_text(f"{folder}/{name}", "\n".join(lines) + "\n")
+    got = rail_trips_from_files(spark, folder, root, "2026-03-01", "2026-03-31")
+    want = FeedSet(spark, root).rail_family_trips(("rail",))
+    assert spark_rows(got) == spark_rows(want, got.columns)

@@ -30,6 +30,18 @@ TRIP_SCHEMA = (
     "event_ts:timestamp_ntz, scheduled:string, actual:string, load:int>>"
 )
 
+RAIL_FAMILY_TRIP_SCHEMA = (
+    "mode string, service_date date, trip_key string, trip_name string, line string, origin string, "
+    "destination string, start_ts timestamp_ntz, capacity int, direction string, peak_load int, "
+    "stops array<struct<seq:int, stop:string, event_ts:timestamp_ntz, load:int>>"
+)
+
+BUS_TRIP_SCHEMA = (
+    "mode string, service_date date, trip_key string, trip_name string, line string, start_time string, "
+    "start_ts timestamp_ntz, capacity int, direction string, depot string, bus_type string, peak_load int, "
+    "stops array<struct<seq:int, stop:string, scheduled:string, actual:string, load:int>>"
+)
+
 TRIP_COLUMNS = [
     "mode", "service_date", "trip_key", "trip_name", "line", "origin", "destination",
     "start_time", "start_ts", "capacity", "direction", "depot", "bus_type", "peak_load", "stops",

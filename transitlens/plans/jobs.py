@@ -205,34 +205,48 @@ def dedup_bus_stop_events(spark: SparkSession, root: str) -> DataFrame:
 
 # --- trips ------------------------------------------------------------------------
 
-def rail_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Nested rail trips per service day."""
-    return FeedSet(spark, root).rail_family_trips(("rail",)).select(*RAIL_TRIP_COLUMNS)
+def _rail_family_job(spark: SparkSession, root: str, mode: str, out: str | None) -> DataFrame:
+    out = out or work_dir(spark, f"{mode}-trips")
+    trips = FeedSet(spark, root).rail_family_trips((mode,)).select(*RAIL_TRIP_COLUMNS)
+    return backfill_plan.store_trips(spark, trips, out, trip_ops.RAIL_FAMILY_TRIP_SCHEMA)
 
 
-def light_rail_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Nested light rail trips per service day."""
-    return FeedSet(spark, root).rail_family_trips(("light_rail",)).select(*RAIL_TRIP_COLUMNS)
+def rail_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Nested rail trips per service day, stored by mode and day."""
+    return _rail_family_job(spark, root, "rail", out)
 
 
-def ferry_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Nested ferry trips per service day."""
-    return FeedSet(spark, root).rail_family_trips(("ferry",)).select(*RAIL_TRIP_COLUMNS)
+def light_rail_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Nested light rail trips per service day, stored by mode and day."""
+    return _rail_family_job(spark, root, "light_rail", out)
 
 
-def bus_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Nested bus trips of public routes per service day."""
-    return FeedSet(spark, root).bus_trips
+def ferry_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Nested ferry trips per service day, stored by mode and day."""
+    return _rail_family_job(spark, root, "ferry", out)
 
 
-def bus_stop_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Bus stop lookup, first occurrence wins."""
-    return FeedSet(spark, root).stop_dimension
+def bus_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Nested bus trips of public routes per service day, stored by mode and
+    day, with the bus stop lookup written beside them."""
+    out = out or work_dir(spark, "bus-trips")
+    fs = FeedSet(spark, root)
+    fs.stop_dimension.write.mode("overwrite").parquet(f"{out}/stops")
+    return backfill_plan.store_trips(spark, fs.bus_trips, f"{out}/trips", trip_ops.BUS_TRIP_SCHEMA)
+
+
+def bus_stop_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bus stop lookup, first occurrence wins; written and read back."""
+    out = out or work_dir(spark, "bus-stops")
+    FeedSet(spark, root).stop_dimension.write.mode("overwrite").parquet(out)
+    return spark.read.schema("stop_id string, name string, suburb string, lat string, lon string").parquet(out)
 
 
-def bus_route_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Public bus route lookup, last duplicate wins."""
-    return FeedSet(spark, root).route_dimension
+def bus_route_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Public bus route lookup, last duplicate wins; written and read back."""
+    out = out or work_dir(spark, "bus-routes")
+    FeedSet(spark, root).route_dimension.write.mode("overwrite").parquet(out)
+    return spark.read.schema("route string, long_name string").parquet(out)
 
 
 def public_route_set(spark: SparkSession, root: str) -> DataFrame:

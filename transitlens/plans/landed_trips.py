@@ -1,0 +1,27 @@
+"""Rail trips straight from landed daily text files.
+
+The all-card-types marker is applied to raw text lines before any parsing,
+so the per-card-type breakdown (most of a raw rail file) is never split or
+typed.  Columns are then bound by each file's header.  Every landed file is
+one delivery, so no delivery selection is needed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from transitlens import presets
+from transitlens.operators import cleaning
+from transitlens.operators import trips as trip_ops
+from transitlens.sources import landed, tables
+
+
+def rail_trips_from_files(spark: SparkSession, folder: str, tables_root: str, start, end) -> DataFrame:
+    """Rail trips of the landed files dated ``[start, end]`` in ``folder``;
+    the line lookup comes from ``tables_root``."""
+    rows = landed.read_landed_files(spark, folder, start, end, marker=presets.ALL_CARD_TYPES,
+                                    keep_file_name=True)
+    rows = rows.withColumnRenamed("file_name", "feed_file").withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+    events = cleaning.rail_events(rows, tables.regional_lines(spark, tables_root))
+    return trip_ops.assemble_rail_family(events, tables.line_codes(spark, tables_root))
