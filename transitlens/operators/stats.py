@@ -29,6 +29,26 @@ def station_hourly_load(trips: DataFrame) -> DataFrame:
     )
 
 
+def route_hourly_load(bus_trips: DataFrame) -> DataFrame:
+    """Mean and greatest bus load by route, hour of day and weekday/weekend.
+
+    The hour is that of the actual arrival clock, with hours of 24 and more
+    folded back into 0-23; stop visits without a load or a readable clock are
+    skipped.  Partial aggregates, so a busy route is combined map-side.
+    """
+    el = elements(bus_trips, trip_cols=["line"])
+    hour = F.when(F.col("actual").rlike("^[0-4][0-9]:"), F.substring("actual", 1, 2).try_cast("int") % 24)
+    day_type = F.when(F.dayofweek("service_date").between(2, 6), F.lit("weekday")).otherwise(F.lit("weekend"))
+    el = el.filter(F.col("line").isNotNull() & F.col("load").isNotNull()).withColumn("hour", hour) \
+        .filter(F.col("hour").isNotNull())
+    return el.groupBy(F.col("line").alias("route"), F.col("hour").cast("int").alias("hour"),
+                      day_type.alias("day_type")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.avg("load").alias("mean_load"),
+        F.max("load").alias("max_load"),
+    )
+
+
 def crowded(trips: DataFrame) -> DataFrame:
     """Adds ``crowded``: the peak load reaches a red or maroon band against
     the effective capacity."""

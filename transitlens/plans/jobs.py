@@ -482,6 +482,11 @@ def station_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     return stats.station_hourly_load(FeedSet(spark, root).rail_family_unified)
 
 
+def route_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and greatest bus load per route, hour and day type."""
+    return stats.route_hourly_load(FeedSet(spark, root).bus_unified)
+
+
 def line_daily_crowding(spark: SparkSession, root: str) -> DataFrame:
     """Trips and crowded trips per line and day."""
     return stats.line_daily_crowding(FeedSet(spark, root).all_trips)

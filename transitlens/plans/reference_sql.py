@@ -506,6 +506,13 @@ SELECT mode, stop AS station, hour(event_ts)::INTEGER AS hour,
 FROM ({_RF_EL}) WHERE stop IS NOT NULL AND event_ts IS NOT NULL AND load IS NOT NULL
 GROUP BY ALL"""
 
+ROUTE_HOURLY_LOAD = f"""
+SELECT line AS route, (TRY_CAST(substr(actual, 1, 2) AS INTEGER) % 24)::INTEGER AS hour,
+       CASE WHEN isodow(service_date) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_type,
+       count(*) AS events, avg(load) AS mean_load, max(load) AS max_load
+FROM ({_BUS_EL}) WHERE line IS NOT NULL AND load IS NOT NULL AND regexp_matches(actual, '^[0-4][0-9]:')
+GROUP BY ALL"""
+
 DOWNSAMPLE_BUS_PROFILE = f"""
 WITH t AS (
   SELECT service_date, trip_key, list_transform(stops, lambda s: coalesce(s.load, 0)) AS l,
@@ -719,6 +726,7 @@ REFERENCE_SQL = {
     "line_daily_crowding": LINE_DAILY_CROWDING,
     "top_boarding_stops": TOP_BOARDING_STOPS,
     "station_hourly_load": STATION_HOURLY_LOAD,
+    "route_hourly_load": ROUTE_HOURLY_LOAD,
     "downsample_bus_profile": DOWNSAMPLE_BUS_PROFILE,
     "empty_trip_flags": EMPTY_TRIP_FLAGS,
     "peak_load_series": PEAK_LOAD_SERIES,
