@@ -154,3 +154,30 @@ def test_rail_trips_from_landed_files_equal_table_trips(spark, tmp_path):
     got = rail_trips_from_files(spark, folder, root, "2026-03-01", "2026-03-31")
     want = FeedSet(spark, root).rail_family_trips(("rail",))
     assert spark_rows(got) == spark_rows(want, got.columns)
+
+
+def test_gtfs_routes_file_last_duplicate_wins(spark, tmp_path):
+    from transitlens.operators.dimensions import public_route_set, route_dimension
+    from transitlens.sources.gtfs import read_gtfs_routes
+
+    # Made up for this test: a routes.txt with a quoted comma and a duplicate short name.
+    write_text(f"{tmp_path}/routes.txt",
+               'route_id,agency_id,route_short_name,route_long_name,route_desc,route_type\n'
+               'a,x,333,"Old, name",,700\n'
+               'b,x,333,New name,,700\n'
+               'c,x,SW1,Shuttle,,700\n'
+               'd,x,S9,School,,712\n')
+    routes = read_gtfs_routes(spark, f"{tmp_path}/routes.txt")
+    dim = {r.route: r.long_name for r in route_dimension(routes).collect()}
+    assert dim == {"333": "New name", "SW1": "Shuttle"}
+    assert {r.route for r in public_route_set(routes).collect()} == {"333"}
+
+
+def test_landed_bus_files(spark, tmp_path):
+    cols = [f.name for f in landed.BUS_FILE_SCHEMA.fields]
+    values = {"row_id": "7", "trip_id": "T", "route": "333-2", "transit_stop_sequence": "1"}
+    write_text(f"{tmp_path}/BLOC_20260302.txt",
+               "|".join(reversed(cols)) + "\n" + "|".join(values.get(c, "") for c in reversed(cols)) + "\n")
+    row = landed.read_landed_files(spark, str(tmp_path), "2026-03-02", "2026-03-02", mode="bus",
+                                   schema=None).first()
+    assert (row.row_id, row.route, row.transit_stop_sequence) == (7, "333-2", 1)

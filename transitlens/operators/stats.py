@@ -106,3 +106,11 @@ def approx_distinct_trips_per_stop(trips: DataFrame, rsd: float = 0.01) -> DataF
 def output_counts(trips: DataFrame) -> DataFrame:
     """Trips produced per mode and service day."""
     return trips.groupBy("mode", "service_date").agg(F.count(F.lit(1)).alias("trips"))
+
+
+def run_report(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Trips per mode and day, plus one ``stops`` row with the size of the
+    bus stop lookup (its ``service_date`` is null)."""
+    stop_count = stops.agg(F.count(F.lit(1)).alias("trips")).select(
+        F.lit("stops").alias("mode"), F.lit(None).cast("date").alias("service_date"), "trips")
+    return output_counts(trips).unionByName(stop_count)
