@@ -181,3 +181,18 @@ def test_landed_bus_files(spark, tmp_path):
     row = landed.read_landed_files(spark, str(tmp_path), "2026-03-02", "2026-03-02", mode="bus",
                                    schema=None).first()
     assert (row.row_id, row.route, row.transit_stop_sequence) == (7, "333-2", 1)
+
+
+def test_trip_json_array_layout_reads_back(spark, scratch, tmp_path):
+    t = Tables(spark, scratch)
+    metro_trip(t, [0, 20], key="A")
+    metro_trip(t, [0, 40], key="B")
+    root = t.write()
+    trips = FeedSet(spark, root).all_trips
+    out = str(tmp_path / "arrays")
+    trips_json.write_trips_json(trips, out, layout="array")
+    files = [f for f in os.listdir(f"{out}/mode=rail/service_date=2025-08-22") if f.startswith("part-")]
+    with open(f"{out}/mode=rail/service_date=2025-08-22/{files[0]}") as f:
+        assert len(json.loads(f.read())) == 2
+    back = trips_json.read_trips_json(spark, out)
+    assert sorted(r.peak_load is None and r.trip_name for r in back.collect()) == ["A", "B"]

@@ -51,14 +51,23 @@ def trip_documents(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP_KEY, trip_document().alias("doc"))
 
 
-def write_trips_json(trips: DataFrame, path: str, gzip: bool = False) -> DataFrame:
-    """Writes one JSON document per line, one folder per mode and day.
-
-    Reruns replace only the mode/day folders they contain (dynamic partition
-    overwrite).  Returns the documents written.
+def write_trips_json(trips: DataFrame, path: str, gzip: bool = False, layout: str = "lines") -> DataFrame:
+    """Writes trip documents, one folder per mode and day.
+
+    ``layout='lines'`` writes one document per line from every task;
+    ``layout='array'`` writes each mode and day as a single JSON array, as
+    older day viewers load it (one task per day, a day's trips being
+    bounded).  Reruns replace only the mode/day folders they contain
+    (dynamic partition overwrite).  Returns the documents.
     """
     docs = trip_documents(trips)
-    writer = (docs.select("mode", "service_date", "doc").write.mode("overwrite")
+    out = docs.select("mode", "service_date", "doc")
+    if layout == "array":
+        out = out.groupBy("mode", "service_date").agg(
+            F.concat(F.lit("["), F.array_join(F.collect_list("doc"), ","), F.lit("]")).alias("doc"))
+    elif layout != "lines":
+        raise ValueError(f"layout must be 'lines' or 'array', not {layout!r}")
+    writer = (out.write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy("mode", "service_date"))
     if gzip:
         writer = writer.option("compression", "gzip")
@@ -83,7 +92,9 @@ def read_trips_json(spark: SparkSession, path: str) -> DataFrame:
     ``mode`` and ``service_date`` come from the folder names.  Stop tuples
     are read as text and typed by position; ``NaN`` in any form is null.
     """
-    raw = (spark.read.schema(_DOC_SCHEMA.add("mode", T.StringType()).add("service_date", T.DateType()))
+    schema = T.StructType(_DOC_SCHEMA.fields + [T.StructField("mode", T.StringType()),
+                                                T.StructField("service_date", T.DateType())])
+    raw = (spark.read.schema(schema)
            .option("allowNonNumericNumbers", "true").json(path))
     is_bus = F.col("mode") == "bus"
 
