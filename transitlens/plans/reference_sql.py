@@ -676,6 +676,46 @@ SELECT '{m}' AS mode, file_date, problem, count(*) FILTER (WHERE problem IS NOT
 FROM (SELECT {_file_date(c[0])} AS file_date, {_problem(m)} AS problem FROM {m}_feed) t
 WHERE problem IS NOT NULL GROUP BY file_date, problem""" for m, c in _CHECKS.items())
 
+BACKFILL_TRIPS = ALL_TRIPS
+
+LOAD_LOOKUPS_JSON = f"""
+SELECT 'stop' AS kind, stop_id AS id, name, suburb, lat, lon FROM ({BUS_STOP_DIMENSION})
+UNION ALL
+SELECT 'route', route, long_name, NULL, NULL, NULL FROM ({BUS_ROUTE_DIMENSION})"""
+
+SLIM_RAIL_EXPORT = f"""
+SELECT row_id, {_file_date('RLOC')} AS service_date, act_stop_stn,
+       coalesce(act_stn_dprt_time, act_stn_arrv_time, pln_stn_dprt_time) AS act_stn_dprt_time, segment_direction,
+       trip_name, coalesce(c.code, trip_zone) AS trip_zone, orig_stn, dest_stn, node_seq_order,
+       coalesce(seat_capacity, 0) AS seat_capacity, occupancy_range
+FROM {_in_force('rail_feed')} r
+LEFT JOIN (SELECT feed_name, code FROM line_names WHERE kind = 'line' AND mode = 'rail') c
+  ON c.feed_name = r.trip_zone
+WHERE contains(card_type, 'All card types') AND trip_name IS NOT NULL
+  AND (reporting_line IS NULL OR reporting_line NOT IN (SELECT feed_name FROM line_names WHERE kind = 'regional'))"""
+
+# Stop rows of every bus delivery (superseded ones included) in landing order:
+# the first landed delivery naming a stop wins, then the least row_id.
+UPSERT_STOP_DIMENSION = f"""
+WITH r AS (
+  SELECT b.*, {_file_date('BLOC')} AS service_date FROM bus_feed b
+  WHERE (route IS NOT NULL OR route_variant IS NOT NULL)
+    AND NOT (depot IS NOT DISTINCT FROM 'UNKNOWN' AND occupancy_range IS NOT DISTINCT FROM '0-20')
+    AND trip_id IS NOT NULL AND transit_stop IS NOT NULL
+    AND split_part(coalesce(route, route_variant), '-', 1) IN ({_PUBLIC_ROUTES})
+),
+f AS (
+  SELECT transit_stop AS stop_id,
+         arg_min({{'d': transit_stop_description, 's': suburb, 'la': latitude, 'lo': longitude}},
+                 [epoch(landed_at)::BIGINT, epoch(service_date)::BIGINT, row_id]) AS v
+  FROM r GROUP BY transit_stop
+)
+SELECT stop_id,
+       CASE WHEN strpos(split_part(v.d, ',', 1), ' - ') > 0
+            THEN substr(split_part(v.d, ',', 1), strpos(split_part(v.d, ',', 1), ' - ') + 3) END AS name,
+       v.s AS suburb, v.la AS lat, v.lo AS lon
+FROM f"""
+
 REFERENCE_SQL = {
     "rail_trips": RAIL_TRIPS,
     "light_rail_trips": LIGHT_RAIL_TRIPS,
@@ -747,4 +787,7 @@ REFERENCE_SQL = {
     "peak_load": PEAK_LOAD,
     "validate_feeds": VALIDATE_FEEDS,
     "feed_quality_report": FEED_QUALITY_REPORT,
+    "backfill_trips": BACKFILL_TRIPS,
+    "load_lookups_json": LOAD_LOOKUPS_JSON,
+    "slim_rail_export": SLIM_RAIL_EXPORT,
 }
