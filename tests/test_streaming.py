@@ -73,3 +73,40 @@ def test_late_older_delivery_never_overrides(spark, tmp_path):
     # Stops merge insert-only: known stops keep their values, unseen ones are added.
     stops = {r.stop_id: r.suburb for r in ingest.stored_stops(spark, layout).collect()}
     assert stops == {"2000001": "BRIGHTON-LE-SANDS", "2000002": "BRIGHTON-LE-SANDS", "X1": "OLD"}
+
+
+TRIP_ID_COLUMN = {"rail": "trip_name", "light_rail": "stop_id_start_time", "ferry": "run_number", "bus": "trip_id"}
+
+
+def per_delivery_crowded(spark, root):
+    """Crowded trips of every delivery, built in one batch job per mode: each
+    trip id is tagged with its delivery's landing time and the landing time is
+    made equal, so every delivery counts as in force."""
+    parts = []
+    for mode, col in TRIP_ID_COLUMN.items():
+        feed = tables.read_feed(spark, root, mode)
+        tagged = feed.withColumn(col, F.concat(F.col(col), F.lit("@"), F.col("landed_at").cast("string"))) \
+            .withColumn("_landed", F.col("landed_at")).withColumn("landed_at", F.lit(LANDED).cast("timestamp_ntz"))
+        trips = FeedSet(spark, root, frames={mode: tagged.drop("_landed")}).trips((mode,))
+        parts.append(stats.crowded(trips).filter("crowded").select(
+            "mode", "service_date", F.substring_index("trip_key", "@", 1).alias("trip_key"),
+            F.substring_index("trip_key", "@", -1).cast("timestamp_ntz").alias("landed_at")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def test_first_alert_is_the_earliest_crowded_delivery(spark, tmp_path):
+    root = data_dir("sf0.001")
+    landing, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for wave in range(2):
+        land(spark, root, landing, wave, 2)
+        layout = ingest.run_ingest(spark, landing, root, out, ckpt)
+    got = ingest.crowded_trip_alerts(spark, layout)
+    first = per_delivery_crowded(spark, root).groupBy("mode", "service_date", "trip_key").agg(
+        F.min("landed_at").alias("first_alerted"))
+    in_force = stats.crowded(FeedSet(spark, root).all_trips).filter("crowded").select(
+        "mode", "service_date", "trip_key", "line", "peak_load")
+    want = in_force.join(first, ["mode", "service_date", "trip_key"], "left")
+    assert spark_rows(got) == spark_rows(want, got.columns)
