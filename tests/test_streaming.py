@@ -110,3 +110,39 @@ def test_first_alert_is_the_earliest_crowded_delivery(spark, tmp_path):
         "mode", "service_date", "trip_key", "line", "peak_load")
     want = in_force.join(first, ["mode", "service_date", "trip_key"], "left")
     assert spark_rows(got) == spark_rows(want, got.columns)
+
+
+def land_text_deliveries(spark, root, landing, wave, waves):
+    """Writes each delivery of one landed_at wave as its own folder of
+    pipe-separated files with a header, in landing order."""
+    import os
+
+    import pandas as pd
+
+    for mode in presets.ALL_MODES:
+        feed = tables.read_feed(spark, root, mode)
+        order = [r.landed_at for r in feed.select("landed_at").distinct().orderBy("landed_at").collect()]
+        chunk = [t for i, t in enumerate(order) if i * waves // len(order) == wave]
+        cols = [c for c in feed.columns if c not in ("feed_file", "landed_at")]
+        ints = [f.name for f in feed.schema.fields if f.dataType.typeName() in ("integer", "long")]
+        pdf = feed.filter(F.col("landed_at").isin(chunk)).toPandas()
+        pdf = pdf.astype({c: "Int64" for c in ints})
+        for (landed_at, name), part in sorted(pdf.groupby(["landed_at", "feed_file"]), key=lambda x: x[0]):
+            folder = f"{landing}/{mode}/{landed_at:%Y%m%dT%H%M%S}"
+            os.makedirs(folder, exist_ok=True)
+            part = part.sort_values("row_id")[cols].astype(object)
+            text = ["|".join(cols)] + ["|".join("" if pd.isna(v) else str(v) for v in row)
+                                       for row in part.itertuples(index=False)]
+            with open(f"{folder}/{name}", "w") as f:
+                f.write("\n".join(text) + "\n")
+
+
+def test_text_ingest_equals_batch(spark, tmp_path):
+    root = data_dir("sf0.001")
+    landing, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for wave in range(2):
+        land_text_deliveries(spark, root, landing, wave, 2)
+        layout = ingest.run_text_ingest(spark, landing, root, out, ckpt)
+    got = ingest.stored_trips(spark, layout)
+    want = FeedSet(spark, root).all_trips
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))

@@ -35,7 +35,7 @@ from transitlens.operators import cleaning, dimensions, stats
 from transitlens.operators.joins import broadcast_if_small
 from transitlens.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA
 from transitlens.plans.feeds import FeedSet
-from transitlens.sources import tables
+from transitlens.sources import landed, tables
 
 
 class IngestLayout:
@@ -160,6 +160,40 @@ def run_ingest(spark: SparkSession, landing: str, tables_root: str, out: str, ch
     return layout
 
 
+def run_text_ingest(spark: SparkSession, landing: str, tables_root: str, out: str, checkpoint: str,
+                    modes=presets.ALL_MODES, sep: str = "|", files_per_batch: int | None = None) -> IngestLayout:
+    """Ingests landed daily text files as they arrive (``availableNow``).
+
+    Each delivery is a folder ``landing/<mode>/<delivery>/`` holding
+    ``<FEED>_<yyyyMMdd>.txt`` files with a header line; a file's landing time
+    is its modification time.  Lines are bound to columns by their own
+    file's header inside each micro-batch, then applied as in
+    :func:`run_ingest`.
+    """
+    layout = IngestLayout(out)
+    for mode in modes:
+        src = f"{landing.rstrip('/')}/{mode}"
+        if not _exists(spark, src):
+            continue
+        reader = spark.readStream
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        lines = reader.text(f"{src}/*").select(
+            "value", F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
+
+        def apply_lines(batch: DataFrame, _id: int, m: str = mode) -> None:
+            rows = landed.bind_lines(batch, m, sep=sep).withColumnRenamed("file_name", "feed_file")
+            apply_deliveries(spark, rows.drop("file_path", "file_date"), m, tables_root, layout)
+
+        query = (lines.writeStream.foreachBatch(apply_lines)
+                 .option("checkpointLocation", os.path.join(checkpoint, mode))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    return layout
+
+
 def stored_trips(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """The trip table kept current by the ingestion."""
     return spark.read.schema(TRIP_SCHEMA).parquet(layout.trips).select(*TRIP_COLUMNS)
