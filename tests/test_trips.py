@@ -167,3 +167,19 @@ def test_same_trip_two_days_and_backfill_rerun(spark, scratch, tmp_path):
     assert again == {("2025-08-22", 20), ("2025-08-23", 40)}
     empty = jobs.backfill_trips(spark, root, start="2025-08-24", end="2025-08-23", out=str(tmp_path / "none"))
     assert empty.count() == 0
+
+
+def test_backfill_ranges_per_mode(spark, scratch, tmp_path):
+    from transitlens.plans.backfill import backfill_ranges, read_trips
+
+    t = Tables(spark, scratch)
+    metro_trip(t, [0, 20], day="20250822")
+    metro_trip(t, [0, 40], day="20250823", start=dt.datetime(2025, 8, 23, 4, 8, 2))
+    bus_trip(t, [0, 20], day="20250822")
+    bus_trip(t, [0, 40], day="20250823")
+    root = t.write()
+    out = str(tmp_path / "store")
+    paths = backfill_ranges(spark, root, out, {"rail": ("2025-08-23", "2025-08-23"),
+                                               "bus": ("2025-08-22", "2025-08-23")})
+    got = sorted((r.mode, r.service_date.isoformat()) for r in read_trips(spark, paths["trips"]).collect())
+    assert got == [("bus", "2025-08-22"), ("bus", "2025-08-23"), ("rail", "2025-08-23")]

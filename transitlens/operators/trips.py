@@ -21,8 +21,6 @@ from transitlens.operators.joins import broadcast_if_small
 
 TRIP_KEY = ["mode", "service_date", "trip_key"]
 
-STOP_FIELDS = ["seq", "stop", "event_ts", "scheduled", "actual", "load"]
-
 TRIP_SCHEMA = (
     "mode string, service_date date, trip_key string, trip_name string, line string, origin string, "
     "destination string, start_time string, start_ts timestamp_ntz, capacity int, direction string, "

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlens import presets
 from transitlens.functions import loads as L
 from transitlens.functions import text as T
 from transitlens.functions import times as TM
@@ -18,12 +17,6 @@ from transitlens.operators.elements import elements, rail_empty_flag, with_loads
 from transitlens.operators.joins import broadcast_if_small
 from transitlens.operators.trips import TRIP_KEY
 
-BOARD_COLUMNS = [
-    "mode", "service_date", "trip_key", "pos", "station", "trip_name", "line", "direction_label",
-    "origin", "destination", "at", "visit_ts", "peak_load", "effective_capacity", "band",
-]
-
-
 def _stop_lookup(stops: DataFrame, cols) -> DataFrame:
     """A projection of the stop dimension, broadcast when of checked size."""
     return broadcast_if_small(stops.select("stop_id", *cols))
