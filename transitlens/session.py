@@ -28,6 +28,33 @@ def build_session(master: str = "local[*]", app: str = "transitlens",
     )
 
 
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total stored bytes under ``paths`` (a file-system listing; no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return total
+
+
+def size_input_splits(spark: SparkSession, total_bytes: int, cores: int,
+                      max_split: int = 128 * 1024 * 1024, min_split: int = 1024 * 1024) -> int:
+    """Sets the file split size so an input of ``total_bytes`` gives about two
+    tasks per core, between ``min_split`` and ``max_split`` (Spark's default).
+
+    Large inputs keep 128 MB splits; small ones are cut finer so every core
+    scans.  Returns the split size chosen.
+    """
+    split = max(min_split, min(max_split, total_bytes // max(1, 2 * cores)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    spark.conf.set("spark.sql.files.openCostInBytes", str(min(split, 4 * 1024 * 1024)))
+    return split
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
