@@ -21,9 +21,13 @@ from transitlens.functions import loads as L
 from transitlens.operators.elements import elements
 from transitlens.operators.trips import TRIP_KEY
 from transitlens.plans.feeds import FeedSet
+from transitlens.session import work_dir
 
 CATEGORICAL = ["mode", "line", "stop", "direction"]
 
+FORECAST_SCHEMA = ("mode string, service_date date, trip_key string, pos int, line string, stop string, "
+                   "direction string, hour int, weekday int, band string, predicted_band string")
+
 
 def visit_features(trips: DataFrame) -> DataFrame:
     """One row per stop visit with a known load and capacity: the features
@@ -57,11 +61,21 @@ def split_by_day(visits: DataFrame, last_day: dt.date, holdout_days: int):
     return visits.filter(F.col("service_date") < F.lit(cutoff)), visits.filter(F.col("service_date") >= F.lit(cutoff))
 
 
-def occupancy_forecast(spark: SparkSession, root: str, holdout_days: int = 7) -> DataFrame:
-    """Held-out stop visits with their actual and predicted crowding band."""
-    trips = FeedSet(spark, root).all_trips
-    visits = visit_features(trips)
+def occupancy_forecast(spark: SparkSession, root: str, holdout_days: int = 7,
+                       work: str | None = None) -> DataFrame:
+    """Held-out stop visits with their actual and predicted crowding band.
+
+    The visit features are written once as a table under the shared work
+    folder and read back, so the fit, the split and the scoring reuse them
+    without rebuilding trips, and the iterative fit starts from a short
+    lineage.
+    """
+    work = work or work_dir(spark, "forecast")
+    visit_features(FeedSet(spark, root).all_trips).write.mode("overwrite").parquet(f"{work}/visits")
+    visits = spark.read.parquet(f"{work}/visits")
     last_day = visits.agg(F.max("service_date")).first()[0]
+    if last_day is None:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
     train, test = split_by_day(visits, last_day, holdout_days)
     fitted = forecast_pipeline().fit(train)
     labels = fitted.stages[len(CATEGORICAL) + 2].labels
