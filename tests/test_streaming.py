@@ -146,3 +146,25 @@ def test_text_ingest_equals_batch(spark, tmp_path):
     got = ingest.stored_trips(spark, layout)
     want = FeedSet(spark, root).all_trips
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
+def test_redelivery_without_trips_empties_its_day(spark, tmp_path):
+    first = Tables(spark, str(tmp_path / "first"))
+    metro_trip(first, [0, 20], breakdown=False)
+    metro_trip(first, [0, 40], breakdown=False, day="20250823", start=dt.datetime(2025, 8, 23, 4, 8, 2))
+    first_root = first.write()
+    again = Tables(spark, str(tmp_path / "again"))
+    # A corrected copy of the 22nd whose rows all lack a trip id.
+    metro_trip(again, [0, 20], breakdown=False, key=None)
+    for r in again.data["rail_feed"]:
+        r["landed_at"] = LANDED + dt.timedelta(days=2)
+        r["row_id"] += 100
+    again_root = again.write()
+    landing, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for src in (first_root, again_root):
+        tables.read_feed(spark, src, "rail").write.mode("append").parquet(f"{landing}/rail")
+        layout = ingest.run_ingest(spark, landing, first_root, out, ckpt, modes=("rail",))
+    days = sorted(r.service_date.isoformat() for r in ingest.stored_trips(spark, layout).collect())
+    assert days == ["2025-08-23"]
+    counts = {r.service_date.isoformat(): r.trips for r in ingest.stored_counts(spark, layout).collect()}
+    assert counts == {"2025-08-23": 1}

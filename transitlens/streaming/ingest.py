@@ -90,19 +90,24 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, mode: str, tables_ro
         if applied is not None:
             applied = applied.filter(F.col("mode") == mode)
         newest = newest_unapplied(batch, applied)
-        trips = FeedSet(spark, tables_root, frames={mode: newest}).trips((mode,)).select(*TRIP_COLUMNS).persist()
+        landed_by_date = broadcast_if_small(tables.with_file_date(
+            newest.select("feed_file", "landed_at").distinct(), mode).select("service_date", "landed_at"))
+        trips = FeedSet(spark, tables_root, frames={mode: newest}).trips((mode,)).select(*TRIP_COLUMNS) \
+            .join(landed_by_date.withColumnRenamed("landed_at", "delivered_at"), "service_date").persist()
         try:
-            (trips.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (trips.select(*TRIP_COLUMNS, "delivered_at").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy("mode", "service_date").parquet(layout.trips))
-            (stats.output_counts(trips).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Every delivered day gets a count row, 0 when the delivery builds no trip.
+            counts = landed_by_date.select(F.lit(mode).alias("mode"), "service_date").join(
+                stats.output_counts(trips), ["mode", "service_date"], "left").select(
+                "mode", "service_date", F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"))
+            (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("mode", "service_date").parquet(layout.counts))
             applied_now = {(r["feed_file"], r["landed_at"])
                            for r in newest.select("feed_file", "landed_at").distinct().collect()}
-            alerts = []
-            landed_by_date = tables.with_file_date(newest.select("feed_file", "landed_at").distinct(), mode)
-            alerts.append(stats.crowded(trips).filter("crowded").join(
-                broadcast_if_small(landed_by_date.select("service_date", "landed_at")), "service_date").select(
-                "mode", "service_date", "trip_key", F.col("landed_at").cast("timestamp_ntz").alias("alerted_at")))
+            alerts = [stats.crowded(trips).filter("crowded").select(
+                "mode", "service_date", "trip_key", F.col("delivered_at").alias("alerted_at"))]
             # A delivery superseded inside the same batch still raises its alerts.
             for r in delivered:
                 key = (r["feed_file"], r["landed_at"])
@@ -194,14 +199,31 @@ def run_text_ingest(spark: SparkSession, landing: str, tables_root: str, out: st
     return layout
 
 
+def _latest_applied(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """``(mode, service_date, landed_at)`` of the delivery in force per day."""
+    log = spark.read.parquet(layout.deliveries)
+    parts = []
+    for mode in presets.ALL_MODES:
+        part = tables.with_file_date(log.filter(F.col("mode") == mode), mode)
+        parts.append(part.select("mode", "service_date", "landed_at"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("mode", "service_date").agg(F.max("landed_at").alias("landed_at"))
+
+
 def stored_trips(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """The trip table kept current by the ingestion."""
-    return spark.read.schema(TRIP_SCHEMA).parquet(layout.trips).select(*TRIP_COLUMNS)
+    """The trip table kept current by the ingestion: each day's trips from the
+    delivery in force, so a re-delivery that builds no trip empties its day."""
+    trips = spark.read.schema(TRIP_SCHEMA + ", delivered_at timestamp_ntz").parquet(layout.trips)
+    latest = broadcast_if_small(_latest_applied(spark, layout).withColumnRenamed("landed_at", "delivered_at"))
+    return trips.join(latest, ["mode", "service_date", "delivered_at"], "left_semi").select(*TRIP_COLUMNS)
 
 
 def stored_counts(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """Live trip count per mode and service day."""
-    return spark.read.parquet(layout.counts).select("mode", "service_date", "trips")
+    """Live trip count per mode and service day (days with trips)."""
+    return (spark.read.parquet(layout.counts).filter(F.col("trips") > 0)
+            .select("mode", "service_date", F.col("trips").cast("bigint").alias("trips")))
 
 
 def crowded_trip_alerts(spark: SparkSession, layout: IngestLayout) -> DataFrame:
