@@ -49,6 +49,19 @@ def route_hourly_load(bus_trips: DataFrame) -> DataFrame:
     )
 
 
+def line_stop_load(trips: DataFrame) -> DataFrame:
+    """Load profile along each line: visits, mean and greatest load per
+    ``(mode, line, direction, stop)`` over the span, skipping stop visits
+    without a stop or a load.  Partial aggregates only."""
+    el = elements(trips, trip_cols=["line", "direction"]).filter(
+        F.col("stop").isNotNull() & F.col("load").isNotNull())
+    return el.groupBy("mode", "line", "direction", "stop").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg("load").alias("mean_load"),
+        F.max("load").alias("max_load"),
+    )
+
+
 def crowded(trips: DataFrame) -> DataFrame:
     """Adds ``crowded``: the peak load reaches a red or maroon band against
     the effective capacity."""

@@ -487,6 +487,11 @@ def route_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     return stats.route_hourly_load(FeedSet(spark, root).bus_unified)
 
 
+def line_stop_load(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, mean and greatest load per line, direction and stop."""
+    return stats.line_stop_load(FeedSet(spark, root).all_trips)
+
+
 def line_daily_crowding(spark: SparkSession, root: str) -> DataFrame:
     """Trips and crowded trips per line and day."""
     return stats.line_daily_crowding(FeedSet(spark, root).all_trips)

@@ -513,6 +513,11 @@ SELECT line AS route, (TRY_CAST(substr(actual, 1, 2) AS INTEGER) % 24)::INTEGER
 FROM ({_BUS_EL}) WHERE line IS NOT NULL AND load IS NOT NULL AND regexp_matches(actual, '^[0-4][0-9]:')
 GROUP BY ALL"""
 
+LINE_STOP_LOAD = f"""
+SELECT mode, line, direction, stop, count(*) AS visits, avg(load) AS mean_load, max(load) AS max_load
+FROM ({_ALL_EL}) WHERE stop IS NOT NULL AND load IS NOT NULL
+GROUP BY mode, line, direction, stop"""
+
 DOWNSAMPLE_BUS_PROFILE = f"""
 WITH t AS (
   SELECT service_date, trip_key, list_transform(stops, lambda s: coalesce(s.load, 0)) AS l,
@@ -767,6 +772,7 @@ REFERENCE_SQL = {
     "top_boarding_stops": TOP_BOARDING_STOPS,
     "station_hourly_load": STATION_HOURLY_LOAD,
     "route_hourly_load": ROUTE_HOURLY_LOAD,
+    "line_stop_load": LINE_STOP_LOAD,
     "downsample_bus_profile": DOWNSAMPLE_BUS_PROFILE,
     "empty_trip_flags": EMPTY_TRIP_FLAGS,
     "peak_load_series": PEAK_LOAD_SERIES,
