@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from transitlens import presets
 from transitlens.functions import loads as L
+from transitlens.functions.times import service_timestamp
 from transitlens.operators.elements import elements
 
 
@@ -62,6 +63,24 @@ def line_stop_load(trips: DataFrame) -> DataFrame:
     )
 
 
+def bus_stop_delays(bus_trips: DataFrame) -> DataFrame:
+    """Schedule adherence: visits, mean and greatest delay in seconds of the
+    actual against the scheduled arrival, per route, stop and scheduled hour
+    (0-23).  Both clocks are placed on the service date, so hours past 24
+    compare correctly; visits lacking either readable clock are skipped."""
+    el = elements(bus_trips, trip_cols=["line"], keys=["service_date", "trip_key"])
+    sched = service_timestamp("service_date", "scheduled")
+    actual = service_timestamp("service_date", "actual")
+    el = el.select("line", "stop", sched.alias("s"), actual.alias("a")).filter(
+        F.col("s").isNotNull() & F.col("a").isNotNull() & F.col("stop").isNotNull())
+    delay = F.timestamp_diff("SECOND", F.col("s"), F.col("a"))
+    return el.groupBy(F.col("line").alias("route"), "stop", F.hour("s").alias("hour")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg(delay).alias("mean_delay_s"),
+        F.max(delay).alias("max_delay_s"),
+    )
+
+
 def crowded(trips: DataFrame) -> DataFrame:
     """Adds ``crowded``: the peak load reaches a red or maroon band against
     the effective capacity."""

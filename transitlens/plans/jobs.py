@@ -492,6 +492,11 @@ def line_stop_load(spark: SparkSession, root: str) -> DataFrame:
     return stats.line_stop_load(FeedSet(spark, root).all_trips)
 
 
+def bus_stop_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Delay of actual against scheduled arrival per route, stop and hour."""
+    return stats.bus_stop_delays(FeedSet(spark, root).bus_unified)
+
+
 def line_daily_crowding(spark: SparkSession, root: str) -> DataFrame:
     """Trips and crowded trips per line and day."""
     return stats.line_daily_crowding(FeedSet(spark, root).all_trips)

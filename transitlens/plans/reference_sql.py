@@ -518,6 +518,16 @@ SELECT mode, line, direction, stop, count(*) AS visits, avg(load) AS mean_load,
 FROM ({_ALL_EL}) WHERE stop IS NOT NULL AND load IS NOT NULL
 GROUP BY mode, line, direction, stop"""
 
+BUS_STOP_DELAYS = f"""
+WITH e AS (
+  SELECT line AS route, stop, {_clock_ts('service_date', 's.scheduled')} AS sched,
+         {_clock_ts('service_date', 's.actual')} AS act
+  FROM ({_BUS_EL}))
+SELECT route, stop, hour(sched)::INTEGER AS hour, count(*) AS visits,
+       avg(date_diff('second', sched, act)) AS mean_delay_s, max(date_diff('second', sched, act)) AS max_delay_s
+FROM e WHERE sched IS NOT NULL AND act IS NOT NULL AND stop IS NOT NULL
+GROUP BY route, stop, hour(sched)"""
+
 DOWNSAMPLE_BUS_PROFILE = f"""
 WITH t AS (
   SELECT service_date, trip_key, list_transform(stops, lambda s: coalesce(s.load, 0)) AS l,
@@ -773,6 +783,7 @@ REFERENCE_SQL = {
     "station_hourly_load": STATION_HOURLY_LOAD,
     "route_hourly_load": ROUTE_HOURLY_LOAD,
     "line_stop_load": LINE_STOP_LOAD,
+    "bus_stop_delays": BUS_STOP_DELAYS,
     "downsample_bus_profile": DOWNSAMPLE_BUS_PROFILE,
     "empty_trip_flags": EMPTY_TRIP_FLAGS,
     "peak_load_series": PEAK_LOAD_SERIES,
