@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from transitlens.llm import words
 
 _CHUNKS_PER_PARTITION = 4
-_RANGES_PER_PARTITION = 2
+_RANGES_PER_PARTITION = 1
 
 
 def window_hashes(data, at, window: int):
