@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import packing, repeats, simhash
+from transitlens.llm import language, packing, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,3 +33,22 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the 35-word windows that occur elsewhere, as counts and a digest of what is kept."""
     kept = repeats.remove_repeated_passages(_table(spark, root, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def _remainder(modulus: int):
+    """A fixed split of documents: a checksum of the id's decimal text, modulo ``modulus``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of each document, learned from two thirds of them."""
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    found = language.identify_language(_table(spark, root, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of each document, learned from the labels of three quarters of them."""
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
+    found = quality.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
