@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import language, packing, quality, repeats, simhash
+from transitlens.llm import language, packing, private, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +52,22 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
     found = quality.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _spans_text(spans):
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(spans, kind: str):
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: pattern matches per kind with a digest, and all spans."""
+    found = private.find_private_data(_table(spark, root, "documents"))
+    base = F.filter("spans", lambda s: s["pattern"])
+    return found.select(
+        "doc_id",
+        *[_count(base, kind).alias(f"n_{kind}") for kind in private.KINDS],
+        F.sha2(_spans_text(base).cast("binary"), 256).alias("base_sha256"),
+        _spans_text(F.col("spans")).alias("spans"))
