@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import language, packing, private, quality, repeats, simhash
+from transitlens.llm import contamination, language, licences, packing, private, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +71,13 @@ def private_data(spark: SparkSession, root: str) -> DataFrame:
         *[_count(base, kind).alias(f"n_{kind}") for kind in private.KINDS],
         F.sha2(_spans_text(base).cast("binary"), 256).alias("base_sha256"),
         _spans_text(F.col("spans")).alias("spans"))
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every document and benchmark item that share a passage, replaced words tolerated."""
+    return contamination.contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents with its family."""
+    return licences.scan_licences(_table(spark, root, "documents"))
