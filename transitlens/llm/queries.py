@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import contamination, language, licences, packing, private, quality, repeats, simhash
+from transitlens.llm import contamination, language, licences, packing, private, quality, repeats, scoring, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +81,14 @@ def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice in the documents with its family."""
     return licences.scan_licences(_table(spark, root, "documents"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of each document under word frequencies and under the mixing model.
+
+    Both learn from four fifths of the documents.
+    """
+    held_out = F.coalesce(_remainder(5) == 1, F.lit(False))
+    found = scoring.score_texts(_table(spark, root, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                        "score", "bits_per_byte")
