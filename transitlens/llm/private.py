@@ -15,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitlens.llm import tagger, words
 
@@ -163,8 +164,10 @@ def _shape(kind: str, span: str) -> bool:
 
 
 def find_private_data(docs: DataFrame, training_texts: int = 1500, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """``doc_id, text, spans`` for every row; a null text counts as empty.
+                      text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``doc_id, text, spans`` for every row, and the columns of ``keep`` in a struct ``kept``.
+
+    A null text counts as empty.
 
     ``spans`` lists ``kind, start, end, pattern`` in order of start and kind, in
     code points with the end exclusive; ``pattern`` is false for spans that the
@@ -173,25 +176,28 @@ def find_private_data(docs: DataFrame, training_texts: int = 1500, id_col: str =
     come back repeated.  Other columns of ``docs`` are not read.
     """
     picked = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+                         *([F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept")] if keep else []))
     model = _fit(picked, training_texts)
+    more = [f for f in picked.schema if f.name == "kept"]
 
     def find(batches):
         for batch in batches:
             for a, b in words.row_slices(batch.column(1)):
                 texts = batch.column(1)[a:b].to_pylist()
                 base = [pattern_spans(t) for t in texts]
-                more = added_spans(texts, base, model) if model else [[] for _ in texts]
+                added = added_spans(texts, base, model) if model else [[] for _ in texts]
                 spans = [[{"kind": KINDS[k], "start": s, "end": e, "pattern": (s, k, e) in own}
-                          for s, k, e in sorted([*own, *extra])] for own, extra in zip(base, more, strict=True)]
+                          for s, k, e in sorted([*own, *extra])] for own, extra in zip(base, added, strict=True)]
                 kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                            ("pattern", pa.bool_())]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(spans, kind)],
-                    names=["doc_id", "text", "spans"])
+                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(spans, kind),
+                     *(batch.column(2).slice(a, b - a) for _ in more)], names=["doc_id", "text", "spans", *(f.name for f in more)])
 
-    return picked.mapInArrow(
-        find, "doc_id long, text string, spans array<struct<kind:string,start:long,end:long,pattern:boolean>>")
+    span = T.StructType().add("kind", "string").add("start", "long").add("end", "long").add("pattern", "boolean")
+    schema = T.StructType().add("doc_id", "long").add("text", "string").add("spans", T.ArrayType(span))
+    return picked.mapInArrow(find, T.StructType([*schema, *more]))
 
 
 def _fit(texts: DataFrame, training_texts: int) -> tagger.Tagger | None:
@@ -217,18 +223,26 @@ def _fit(texts: DataFrame, training_texts: int) -> tagger.Tagger | None:
     return tagger.train(rows, tags, _CLASSES, len(KINDS))
 
 
-def redacted(found: DataFrame) -> DataFrame:
-    """``doc_id, text`` with each span replaced by its kind in angle brackets; spans that touch or overlap join."""
+def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with each span of personal data replaced by its kind in angle brackets.
+
+    Of spans that overlap, the first is named.  A null text becomes empty.
+    """
+    others = [c for c in docs.columns if c != text_col]
+    found = find_private_data(docs, id_col=id_col, text_col=text_col, keep=others)
+
     def replace(batches):
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for text, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 parts, at = [], 0
-                for s in spans or []:
+                for s in spans:
                     if s["start"] >= at:
                         parts += [text[at:s["start"]], f"<{s['kind'].upper()}>"]
                     at = max(at, s["end"])
                 out.append("".join([*parts, text[at:]]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.string())], names=["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.string()), batch.column(2)], names=["text", "kept"])
 
-    return found.select("doc_id", "text", "spans").mapInArrow(replace, "doc_id long, text string")
+    clean = found.select("text", "spans", "kept").mapInArrow(
+        replace, T.StructType([T.StructField("text", T.StringType()), found.schema["kept"]]))
+    return clean.select(*[F.col("text").alias(text_col) if c == text_col else F.col(f"kept.`{c}`") for c in docs.columns])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import contamination, language, licences, packing, private, quality, repeats, scoring, simhash
+from transitlens.llm import contamination, language, licences, neighbours, packing, private, quality, repeats, scoring, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -92,3 +92,8 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     found = scoring.score_texts(_table(spark, root, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                         "score", "bits_per_byte")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors by cosine to every fiftieth vector."""
+    return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
