@@ -9,23 +9,29 @@ length; ``length`` is the bucket to partition or sort by.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from transitlens.llm import words
 
-# How byte-level BPE vocabularies split text before merging, and the characters
-# whose classes are the same in every Unicode version (ASCII, Latin-1, Latin
-# Extended-A).  Texts with other characters go to the tokenizer whole.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_UNUSUAL = regex.compile("[^\t\n\r\x20-\x7e¡-ſ]")
-_CACHE_PIECES = 400_000
+# How byte-level BPE vocabularies split text before merging, written out for ASCII,
+# Latin-1 and Latin Extended-A.  Texts with other characters go to the tokenizer whole.
+_LETTER, _NUMBER = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼½¾"
+_PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^\t\n\r {_LETTER}{_NUMBER}]+"
+                    r"|[\t\n\r ]+(?![^\t\n\r ])|[\t\n\r ]+")
+_UNUSUAL = re.compile("[^\t\n\r\x20-\x7e¡-ſ]")
+_CACHE_PIECES = 250_000
+_ENCODERS: dict[int, Callable[[str], np.ndarray]] = {}
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -34,16 +40,28 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
+def byte_ranks(spec: dict) -> dict[bytes, int] | None:
+    """A byte-level BPE vocabulary as bytes with their merge ranks, or None if its ids are not in merge order."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    # Byte-level vocabularies write the bytes without a visible character as U+0100 and on.
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+    model = spec["model"]
+    vocabulary, merges = model.get("vocab", {}), model.get("merges", [])
+    pairs = ["".join(m.split(" ") if isinstance(m, str) else m) for m in merges]
+    ids = [vocabulary.get(p, -1) for p in pairs]
+    in_order = ids == list(range(256, 256 + len(ids))) and all(vocabulary.get(c, 256) < 256 for c in byte)
+    if model.get("type") != "BPE" or not in_order or len(vocabulary) != 256 + len(ids):
+        return None
+    return {bytes(byte[c] for c in token): rank for token, rank in vocabulary.items()}
+
+
 def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, without special tokens added.
 
     For byte-level vocabularies with the usual split pattern the ids of each
     split piece are remembered, which gives the same ids several times faster.
     """
-    import json
-
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_str(tokenizer_json)
     spec = json.loads(tokenizer_json)
     split = spec.get("pre_tokenizer") or {}
@@ -52,11 +70,14 @@ def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     added = [t["content"] for t in spec.get("added_tokens", [])]
     known: dict[str, bytes] = {}
 
+    ranks = byte_ranks(spec) if plain else None
+    merge = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}) if ranks else None
+
     def whole(text: str) -> np.ndarray:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def encode(text: str) -> np.ndarray:
-        if not plain or any(t in text for t in added) or _UNUSUAL.search(text):
+        if not merge or any(t in text for t in added) or _UNUSUAL.search(text):
             return whole(text)
         pieces = _PIECE.findall(text)
         try:
@@ -65,9 +86,10 @@ def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
             pass
         if len(known) > _CACHE_PIECES:
             known.clear()
-        new = list({p for p in pieces if p not in known})
-        for piece, ids in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[piece] = np.array(ids.ids, dtype="<u4").tobytes()
+        for piece in pieces:
+            if piece not in known:
+                ids = merge.encode_ordinary(piece)
+                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return np.frombuffer(b"".join([known[p] for p in pieces]), dtype="<u4")
 
     return encode
@@ -97,7 +119,11 @@ def pack(docs: DataFrame, tokenizer_json: str, longest: int = 2048, end_id: int
                         ("doc_tokens", pa.int64())])
 
     def cut(batches):
-        encode = encoder(shared.value)
+        key = hash(shared.value)
+        if key not in _ENCODERS:
+            _ENCODERS.clear()
+            _ENCODERS[key] = encoder(shared.value)
+        encode = _ENCODERS[key]
         for batch in batches:
             for a, b in words.row_slices(batch.column(1)):
                 out = [[] for _ in schema]

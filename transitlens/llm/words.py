@@ -7,12 +7,10 @@ so their cost is a few array operations per byte and no Python object per word.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -58,20 +56,23 @@ def find_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, at)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    out = []
-    for step in (_BASE, inverse):
-        p = np.full(size, step & _MASK, dtype=np.uint64)
-        p[0] = 1
-        out.append(np.multiply.accumulate(p))
-    return out[0], out[1]
+_POWERS: list[np.ndarray] = []
+_KEPT_POWERS = 8 * 1024 * 1024
 
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``size`` of each."""
-    return _powers(1 << max(20, int(size).bit_length()))
+    if not _POWERS or len(_POWERS[0]) < size:
+        size = (size // 1_000_000 + 1) * 1_000_000
+        made = []
+        for step in (_BASE, pow(_BASE, -1, 1 << 64)):
+            p = np.full(size, step & _MASK, dtype=np.uint64)
+            p[0] = 1
+            made.append(np.multiply.accumulate(p, out=p))
+        if size > _KEPT_POWERS:
+            return made
+        _POWERS[:] = made
+    return _POWERS
 
 
 def mix(h: np.ndarray) -> np.ndarray:
