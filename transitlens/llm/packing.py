@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -24,14 +23,11 @@ from tokenizers import Tokenizer
 
 from transitlens.llm import words
 
-# How byte-level BPE vocabularies split text before merging, written out for ASCII,
-# Latin-1 and Latin Extended-A.  Texts with other characters go to the tokenizer whole.
-_LETTER, _NUMBER = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼½¾"
-_PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^\t\n\r {_LETTER}{_NUMBER}]+"
-                    r"|[\t\n\r ]+(?![^\t\n\r ])|[\t\n\r ]+")
+# How byte-level BPE vocabularies split text before merging.
+_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Characters beyond ASCII, Latin-1 and Latin Extended-A, whose classes may differ
+# between the two libraries' Unicode versions.
 _UNUSUAL = re.compile("[^\t\n\r\x20-\x7e¡-ſ]")
-_CACHE_PIECES = 250_000
-_ENCODERS: dict[int, Callable[[str], np.ndarray]] = {}
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -59,38 +55,22 @@ def byte_ranks(spec: dict) -> dict[bytes, int] | None:
 def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, without special tokens added.
 
-    For byte-level vocabularies with the usual split pattern the ids of each
-    split piece are remembered, which gives the same ids several times faster.
+    Byte-level BPE vocabularies with the usual split pattern are merged by
+    tiktoken, which gives the same ids several times faster.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     spec = json.loads(tokenizer_json)
     split = spec.get("pre_tokenizer") or {}
-    plain = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+    usual = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
              and not spec.get("normalizer"))
     added = [t["content"] for t in spec.get("added_tokens", [])]
-    known: dict[str, bytes] = {}
-
-    ranks = byte_ranks(spec) if plain else None
-    merge = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}) if ranks else None
-
-    def whole(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+    ranks = byte_ranks(spec) if usual else None
+    fast = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}) if ranks else None
 
     def encode(text: str) -> np.ndarray:
-        if not merge or any(t in text for t in added) or _UNUSUAL.search(text):
-            return whole(text)
-        pieces = _PIECE.findall(text)
-        try:
-            return np.frombuffer(b"".join([known[p] for p in pieces]), dtype="<u4")
-        except KeyError:
-            pass
-        if len(known) > _CACHE_PIECES:
-            known.clear()
-        for piece in pieces:
-            if piece not in known:
-                ids = merge.encode_ordinary(piece)
-                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return np.frombuffer(b"".join([known[p] for p in pieces]), dtype="<u4")
+        if fast and not any(t in text for t in added) and not _UNUSUAL.search(text):
+            return fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     return encode
 
@@ -119,11 +99,7 @@ def pack(docs: DataFrame, tokenizer_json: str, longest: int = 2048, end_id: int
                         ("doc_tokens", pa.int64())])
 
     def cut(batches):
-        key = hash(shared.value)
-        if key not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[key] = encoder(shared.value)
-        encode = _ENCODERS[key]
+        encode = encoder(shared.value)
         for batch in batches:
             for a, b in words.row_slices(batch.column(1)):
                 out = [[] for _ in schema]
