@@ -98,6 +98,18 @@ def test_lookup_json_round_trip(spark):
     assert isinstance(json.loads(entries.value), list)
 
 
+def test_lookup_values_are_json_and_odd_names_round_trip(spark, tmp_path):
+    from transitlens.sources import lookups_json as lookups
+
+    names = ['A [x]: B', 'say "hi" \\ there', "]:[", None, ""]
+    routes = spark.createDataFrame([(f'r"{i}]:', n) for i, n in enumerate(names)], "route string, long_name string")
+    lookups.write_lookup(lookups.route_entries(routes), str(tmp_path / "routes"))
+    entries = lookups.read_lookup_entries(spark, str(tmp_path / "routes"), "route").collect()
+    assert {r.id: json.loads(r.value) for r in entries} == {f'r"{i}]:': n for i, n in enumerate(names)}
+    loaded = lookups.read_lookup(spark, str(tmp_path / "routes"), "route").collect()
+    assert {r.id: r.name for r in loaded} == {f'r"{i}]:': n for i, n in enumerate(names)}
+
+
 def test_catalog_and_missing_days(spark):
     listing = spark.createDataFrame([
         ("processed/rail/RLOC_20260302.json", 1, dt.datetime(2026, 3, 3)),

@@ -169,6 +169,35 @@ def test_same_trip_two_days_and_backfill_rerun(spark, scratch, tmp_path):
     assert empty.count() == 0
 
 
+def test_backfill_rerun_keeps_stops_and_empties_days_without_trips(spark, scratch, tmp_path):
+    from transitlens.plans.backfill import read_trips
+
+    t = Tables(spark, scratch)
+    metro_trip(t, [0, 20], day="20250822")
+    bus_trip(t, [0, 20], day="20250822")
+    bus_trip(t, [0, 40], day="20250823")
+    root, out = t.write(), str(tmp_path / "store")
+    jobs.backfill_trips(spark, root, out=out)
+    stops = spark.read.parquet(f"{out}/stops").orderBy("stop_id").collect()
+    assert stops
+
+    def days():
+        return sorted((r.mode, r.service_date.isoformat()) for r in read_trips(spark, f"{out}/trips").collect())
+
+    # A day without any file changes nothing.
+    jobs.backfill_trips(spark, root, start="2025-08-25", end="2025-08-25", out=out)
+    assert days() == [("bus", "2025-08-22"), ("bus", "2025-08-23"), ("rail", "2025-08-22")]
+    assert spark.read.parquet(f"{out}/stops").orderBy("stop_id").collect() == stops
+
+    # A corrected bus file whose rows have no trip id empties its own day only.
+    again = Tables(spark, str(tmp_path / "corrected"))
+    bus_trip(again, [0, 40], day="20250823", trip=None)
+    corrected = again.write()
+    jobs.backfill_trips(spark, corrected, start="2025-08-23", end="2025-08-23", out=out)
+    assert days() == [("bus", "2025-08-22"), ("rail", "2025-08-22")]
+    assert {r.stop_id for r in spark.read.parquet(f"{out}/stops").collect()} == {r.stop_id for r in stops}
+
+
 def test_backfill_ranges_per_mode(spark, scratch, tmp_path):
     from transitlens.plans.backfill import backfill_ranges, read_trips
 

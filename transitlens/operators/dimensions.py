@@ -55,6 +55,24 @@ def stop_dimension(bus_rows: DataFrame) -> DataFrame:
     return _stop_values(bus_rows, F.struct("service_date", "row_id"))
 
 
+def daily_stops(bus_rows: DataFrame) -> DataFrame:
+    """The first row of each bus stop on each service day, as a stop lookup row with its ``row_id``."""
+    first = bus_rows.filter(F.col("transit_stop").isNotNull()).groupBy(
+        "service_date", F.col("transit_stop").alias("stop_id")
+    ).agg(F.min_by(F.struct("transit_stop_description", "suburb", "latitude", "longitude", "row_id"), "row_id").alias("v"))
+    return first.select(
+        "service_date", "stop_id", stop_name_from_description("v.transit_stop_description").alias("name"),
+        F.col("v.suburb").alias("suburb"), F.col("v.latitude").alias("lat"), F.col("v.longitude").alias("lon"),
+        F.col("v.row_id").alias("row_id"))
+
+
+def first_stops(daily: DataFrame) -> DataFrame:
+    """The stop lookup of all days in ``daily``: each stop as it first appeared."""
+    first = daily.filter(F.col("stop_id").isNotNull()).groupBy("stop_id").agg(
+        F.min_by(F.struct("name", "suburb", "lat", "lon"), F.struct("service_date", "row_id")).alias("v"))
+    return first.select("stop_id", "v.*")
+
+
 def delivery_stops(delivery_rows: DataFrame) -> DataFrame:
     """Stop rows of the deliveries in ``delivery_rows``, the first landed
     delivery naming a stop winning, then the least ``row_id``."""

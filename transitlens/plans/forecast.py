@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +46,7 @@ def visit_features(trips: DataFrame) -> DataFrame:
 def forecast_pipeline(max_iter: int = 30, reg: float = 0.01) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     time_ix = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("hour", "weekday")]
-    label = StringIndexer(inputCol="band", outputCol="label", handleInvalid="skip")
+    label = StringIndexer(inputCol="band", outputCol="label", handleInvalid="error")
     onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL + ["hour", "weekday"]],
                            outputCols=[f"{c}_oh" for c in CATEGORICAL + ["hour", "weekday"]],
                            handleInvalid="keep")
@@ -79,7 +79,8 @@ def occupancy_forecast(spark: SparkSession, root: str, holdout_days: int = 7,
     train, test = split_by_day(visits, last_day, holdout_days)
     fitted = forecast_pipeline().fit(train)
     labels = fitted.stages[len(CATEGORICAL) + 2].labels
-    scored = fitted.transform(test)
+    # Scoring needs no label, so visits in a band that training never saw stay.
+    scored = PipelineModel([s for i, s in enumerate(fitted.stages) if i != len(CATEGORICAL) + 2]).transform(test)
     to_band = IndexToString(inputCol="prediction", outputCol="predicted_band", labels=labels)
     return to_band.transform(scored).select(
         *TRIP_KEY, "pos", "line", "stop", "direction", F.col("hour").cast("int").alias("hour"),

@@ -58,14 +58,17 @@ def size_input_splits(spark: SparkSession, total_bytes: int, cores: int,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh folder is made
-    and registered, so later calls agree on it.
+    When a local session has none, a fresh folder is made and registered, so
+    later calls agree on it.  On a cluster a missing setting is an error, since
+    executors could not read each other's files.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="transitlens-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
