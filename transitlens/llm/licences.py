@@ -85,7 +85,7 @@ def train(ordinary: DataFrame, penalty: float = 0.002) -> tuple[dict[str, float]
     plain = (ordinary.select("text", F.lit(1.0).alias("weight")).unionByName(near)
              .select(F.lit(ORDINARY).alias("family"), _grams(_words("text")).alias("grams"), "weight"))
     rows = known.unionByName(plain).withColumn(
-        "label", F.array_position(F.array(*map(F.lit, names)), F.col("family")).cast("double") - 1).cache()
+        "label", F.array_position(F.array(*map(F.lit, names)), F.col("family")).cast("double") - 1).repartition(1).cache()
     vectors = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(rows)
     model = LogisticRegression(weightCol="weight", family="multinomial", elasticNetParam=1.0, regParam=penalty,
                                standardization=False, maxIter=100).fit(vectors.transform(rows))
