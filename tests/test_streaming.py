@@ -168,3 +168,31 @@ def test_redelivery_without_trips_empties_its_day(spark, tmp_path):
     assert days == ["2025-08-23"]
     counts = {r.service_date.isoformat(): r.trips for r in ingest.stored_counts(spark, layout).collect()}
     assert counts == {"2025-08-23": 1}
+
+
+def test_delivery_in_several_files_and_batches_is_applied_whole(spark, tmp_path):
+    t = Tables(spark, str(tmp_path / "t"))
+    metro_trip(t, [0, 20], breakdown=False)
+    metro_trip(t, [0, 400], breakdown=False, key="0200-001-101-002:1000")
+    bus_trip(t, [0, 20, 40])
+    root = t.write()
+    landing, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def land_part(mode, part):
+        rows = tables.read_feed(spark, root, mode).where(F.col("row_id") % 3 == part)
+        rows.coalesce(1).write.mode("append").parquet(f"{landing}/{mode}")
+
+    # One part lands before the first run, the other two between the runs; one file each batch.
+    for parts in ((2,), (0, 1)):
+        for part in parts:
+            land_part("rail", part)
+            land_part("bus", part)
+        layout = ingest.run_ingest(spark, landing, root, out, ckpt, ("rail", "bus"), files_per_batch=1)
+    feeds = FeedSet(spark, root)
+    got = ingest.stored_trips(spark, layout)
+    want = feeds.trips(("rail", "bus"))
+    assert spark_rows(got) == spark_rows(want, got.columns)
+    assert spark_rows(ingest.stored_counts(spark, layout)) == spark_rows(stats.output_counts(want))
+    stops = ingest.stored_stops(spark, layout)
+    assert spark_rows(stops) == spark_rows(feeds.stop_dimension, stops.columns)
+    assert [r.peak_load for r in ingest.crowded_trip_alerts(spark, layout).collect()] == [400]

@@ -21,7 +21,7 @@ from transitlens.functions.loads import occupancy_floor
 from transitlens.functions.text import clean_ferry_stop, clean_light_rail_stop
 from transitlens.functions.times import parse_feed_date, parse_feed_ts
 from transitlens.operators.joins import broadcast_if_small
-from transitlens.sources.tables import with_file_date
+from transitlens.sources.tables import delivery_column, with_file_date
 
 
 # --- rail -------------------------------------------------------------------
@@ -75,6 +75,7 @@ def rail_events(rail_in_force: DataFrame, regional: DataFrame) -> DataFrame:
         F.coalesce(F.col("seat_capacity"), F.lit(0)).alias("capacity"),
         F.col("orig_stn").alias("origin"),
         F.col("dest_stn").alias("destination"),
+        *delivery_column(kept),
     ).filter(F.col("service_date").isNotNull())
 
 
@@ -108,6 +109,7 @@ def light_rail_events(light_rail_in_force: DataFrame) -> DataFrame:
         F.coalesce(F.col("seat_capacity"), F.lit(0)).alias("capacity"),
         F.lit(None).cast("string").alias("origin"),
         F.lit(None).cast("string").alias("destination"),
+        *delivery_column(df),
     )
 
 
@@ -129,6 +131,7 @@ def ferry_events(ferry_in_force: DataFrame) -> DataFrame:
         F.coalesce(F.col("capacity"), F.lit(0)).alias("capacity"),
         F.lit(None).cast("string").alias("origin"),
         F.lit(None).cast("string").alias("destination"),
+        *delivery_column(df),
     )
 
 
@@ -189,6 +192,7 @@ def bus_events(rows: DataFrame) -> DataFrame:
         F.col("total_capacity").alias("capacity"),
         "depot",
         F.coalesce(F.col("bus_configuration"), F.lit(presets.UNKNOWN_BUS_TYPE)).alias("bus_type"),
+        *delivery_column(rows),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlens import presets
@@ -58,12 +58,19 @@ def stop_dimension(bus_rows: DataFrame) -> DataFrame:
 def daily_stops(bus_rows: DataFrame) -> DataFrame:
     """The first row of each bus stop on each service day, as a stop lookup row with its ``row_id``."""
     first = bus_rows.filter(F.col("transit_stop").isNotNull()).groupBy(
-        "service_date", F.col("transit_stop").alias("stop_id")
-    ).agg(F.min_by(F.struct("transit_stop_description", "suburb", "latitude", "longitude", "row_id"), "row_id").alias("v"))
-    return first.select(
-        "service_date", "stop_id", stop_name_from_description("v.transit_stop_description").alias("name"),
-        F.col("v.suburb").alias("suburb"), F.col("v.latitude").alias("lat"), F.col("v.longitude").alias("lon"),
-        F.col("v.row_id").alias("row_id"))
+        "service_date", F.col("transit_stop").alias("stop_id")).agg(_first_row())
+    return first.select("service_date", *_stop_row())
+
+
+def _first_row() -> Column:
+    return F.min_by(F.struct("transit_stop_description", "suburb", "latitude", "longitude", "row_id"),
+                    "row_id").alias("v")
+
+
+def _stop_row() -> list[Column]:
+    return [F.col("stop_id"), stop_name_from_description("v.transit_stop_description").alias("name"),
+            F.col("v.suburb").alias("suburb"), F.col("v.latitude").alias("lat"), F.col("v.longitude").alias("lon"),
+            F.col("v.row_id").alias("row_id")]
 
 
 def first_stops(daily: DataFrame) -> DataFrame:
@@ -73,15 +80,9 @@ def first_stops(daily: DataFrame) -> DataFrame:
     return first.select("stop_id", "v.*")
 
 
-def delivery_stops(delivery_rows: DataFrame) -> DataFrame:
-    """Stop rows of the deliveries in ``delivery_rows``, the first landed
-    delivery naming a stop winning, then the least ``row_id``."""
-    return _stop_values(delivery_rows, F.struct("landed_at", "service_date", "row_id"))
-
-
-def upsert_stops(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Insert-only merge: stored stops keep their values, unseen ids are added."""
-    if stored is None:
-        return incoming.select(*STOP_COLUMNS)
-    new = incoming.join(stored.select("stop_id"), "stop_id", "left_anti")
-    return stored.select(*STOP_COLUMNS).unionByName(new.select(*STOP_COLUMNS))
+def delivery_stops(bus_rows: DataFrame) -> DataFrame:
+    """The first row of each bus stop in each delivery, as a stop lookup row with its origin."""
+    first = bus_rows.filter(F.col("transit_stop").isNotNull()).groupBy(
+        "landed_at", "service_date", F.col("transit_stop").alias("stop_id")
+    ).agg(_first_row())
+    return first.select("landed_at", "service_date", *_stop_row())

@@ -18,6 +18,7 @@ from transitlens.functions.text import shorten_trip_name
 from transitlens.functions.times import parse_feed_ts, service_timestamp
 from transitlens.functions.loads import occupancy_floor
 from transitlens.operators.joins import broadcast_if_small
+from transitlens.sources.tables import delivery_column
 
 TRIP_KEY = ["mode", "service_date", "trip_key"]
 
@@ -85,10 +86,11 @@ def assemble_rail_family(events: DataFrame, codes: DataFrame) -> DataFrame:
     destination from the first and last non-null stop.  All stop rows are
     kept, repeated lines included, ordered by ``(seq, row_id)``.
     """
+    keys = [*TRIP_KEY, *delivery_column(events)]
     order = seq_order()
     attr_order = F.when(F.col("mode") == "rail", _file_order()).otherwise(order)
     named_order = F.when(F.col("stop").isNotNull(), order)
-    trips = events.groupBy(*TRIP_KEY).agg(
+    trips = events.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(
             F.col("seq").isNull().alias("seq_null"), "seq", "row_id", "stop", "event_ts", "load",
         ))).alias("_elems"),
@@ -101,7 +103,7 @@ def assemble_rail_family(events: DataFrame, codes: DataFrame) -> DataFrame:
     )
     is_rail = F.col("mode") == "rail"
     trips = trips.select(
-        *TRIP_KEY,
+        *keys,
         F.col("_first.line_feed").alias("line_feed"),
         F.when(is_rail, F.col("_first.origin")).otherwise(F.col("_first_stop")).alias("origin"),
         F.when(is_rail, F.col("_first.destination")).otherwise(F.col("_last_stop")).alias("destination"),
@@ -118,7 +120,7 @@ def assemble_rail_family(events: DataFrame, codes: DataFrame) -> DataFrame:
     trip_name = (F.when(F.col("mode") == "light_rail", F.col("trip_key"))
                  .otherwise(shorten_trip_name("trip_key", "line")))
     return trips.select(
-        *TRIP_KEY, trip_name.alias("trip_name"), "line", "origin", "destination", "start_ts",
+        *keys, trip_name.alias("trip_name"), "line", "origin", "destination", "start_ts",
         "capacity", "direction", "peak_load", "stops",
     )
 
@@ -132,24 +134,25 @@ def assemble_bus(events: DataFrame) -> DataFrame:
     direction, depot and bus type are each the first non-null value by
     sequence among the kept rows; the start is the least actual clock.
     """
+    keys = [*TRIP_KEY, *delivery_column(events)]
     elems = F.array_sort(F.collect_list(F.struct(
         F.col("seq").isNull().alias("seq_null"), "seq",
         F.col("scheduled").isNull().alias("sched_null"), "scheduled", "row_id",
         "stop", "actual", "load", "line", "capacity", "direction", "depot", "bus_type",
     )))
-    trips = events.groupBy(*TRIP_KEY).agg(elems.alias("_elems"))
+    trips = events.groupBy(*keys).agg(elems.alias("_elems"))
     kept = F.filter(
         "_elems",
         lambda e, i: (i == 0) | ~F.get(F.col("_elems"), i - 1)["seq"].eqNullSafe(e["seq"]),
     )
-    trips = trips.select(*TRIP_KEY, kept.alias("_kept"))
+    trips = trips.select(*keys, kept.alias("_kept"))
 
     def first_non_null(field: str) -> Column:
         return F.get(F.filter("_kept", lambda e: e[field].isNotNull()), 0)[field]
 
     start_time = F.array_min(F.transform("_kept", lambda e: e["actual"]))
     return trips.select(
-        *TRIP_KEY,
+        *keys,
         F.col("trip_key").alias("trip_name"),
         first_non_null("line").alias("line"),
         start_time.alias("start_time"),
@@ -175,7 +178,7 @@ def unify_trips(rail_family: DataFrame | None = None, bus: DataFrame | None = No
     parts = []
     if rail_family is not None:
         parts.append(rail_family.select(
-            *TRIP_KEY, "trip_name", "line", "origin", "destination",
+            *TRIP_KEY, *delivery_column(rail_family), "trip_name", "line", "origin", "destination",
             F.lit(None).cast("string").alias("start_time"), "start_ts", "capacity", "direction",
             F.lit(None).cast("string").alias("depot"), F.lit(None).cast("string").alias("bus_type"),
             "peak_load",
@@ -187,7 +190,7 @@ def unify_trips(rail_family: DataFrame | None = None, bus: DataFrame | None = No
         ))
     if bus is not None:
         parts.append(bus.select(
-            *TRIP_KEY, "trip_name", "line",
+            *TRIP_KEY, *delivery_column(bus), "trip_name", "line",
             F.lit(None).cast("string").alias("origin"), F.lit(None).cast("string").alias("destination"),
             "start_time", "start_ts", "capacity", "direction", "depot", "bus_type", "peak_load",
             F.transform("stops", lambda s: F.struct(

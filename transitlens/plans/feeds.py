@@ -38,14 +38,17 @@ class FeedSet:
     """Feeds of one folder, optionally limited to files dated in a range."""
 
     def __init__(self, spark: SparkSession, root: str, start=None, end=None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, every_delivery: bool = False):
         """``frames`` replaces stored feed tables by given frames (for example
-        one micro-batch of newly landed deliveries), keyed by mode."""
+        one micro-batch of newly landed deliveries), keyed by mode.  With
+        ``every_delivery`` trips are built for each delivery from its rows alone,
+        and have its landing time as ``delivered_at``."""
         self.spark = spark
         self.root = root
         self.start = _as_date(start)
         self.end = _as_date(end)
         self.frames = dict(frames or {})
+        self.every_delivery = every_delivery
 
     # raw tables ---------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -69,7 +72,7 @@ class FeedSet:
         return feed.filter(F.col("feed_file").isin(names)) if names else feed.limit(0)
 
     def in_force(self, mode: str) -> DataFrame:
-        return tables.in_force(self.raw(mode))
+        return tables.each_delivery(self.raw(mode)) if self.every_delivery else tables.in_force(self.raw(mode))
 
     @cached_property
     def routes(self) -> DataFrame:

@@ -14,6 +14,8 @@ from transitlens import presets
 from transitlens.functions.times import file_date
 from transitlens.operators.joins import broadcast_if_small
 
+DELIVERED_AT = "delivered_at"
+
 FEED_TABLES = {
     "rail": "rail_feed",
     "light_rail": "light_rail_feed",
@@ -42,6 +44,16 @@ def in_force(feed: DataFrame) -> DataFrame:
     return feed.join(broadcast_if_small(latest), ["feed_file", "landed_at"], "left_semi")
 
 
+def each_delivery(feed: DataFrame) -> DataFrame:
+    """All deliveries side by side, told apart by ``delivered_at``; trips are then built for each of them."""
+    return feed.withColumn(DELIVERED_AT, F.col("landed_at"))
+
+
+def delivery_column(rows: DataFrame) -> list[str]:
+    """The column that tells deliveries apart, where ``rows`` has it."""
+    return [c for c in rows.columns if c == DELIVERED_AT]
+
+
 def with_file_date(feed: DataFrame, mode: str, name: str = "service_date") -> DataFrame:
     """Adds the date in the feed's file name."""
     return feed.withColumn(name, file_date("feed_file", presets.FEED_BY_MODE[mode]))

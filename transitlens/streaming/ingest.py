@@ -1,26 +1,23 @@
 """Incremental ingestion of landed feed deliveries with Structured Streaming.
 
-Each mode's landing folder receives deliveries as Parquet files with the raw
-feed columns (``feed_file`` and ``landed_at`` included).  A file stream per
-mode picks them up in landing order; ``foreachBatch`` then, for the files in
-the micro-batch:
-
-1. keeps each file's latest delivery, and only when it is newer than the
-   delivery already applied to that file (the delivery log), so an earlier
-   delivery arriving late never overrides a later one;
-2. rebuilds that day's trips with the mode's trip job and replaces the
-   ``(mode, service_date)`` partition of the trip table (dynamic overwrite);
-3. replaces the day's trip count;
-4. appends the crowded trips of the delivery to the alert log;
-5. for buses, merges the delivery's stops into the stop lookup, never
-   changing a stop already stored;
-6. appends the applied deliveries to the delivery log.
-
-Trips never span files, so no streaming state is needed beyond the file
-source's checkpoint.  Every step is idempotent for a replayed batch: a
-partition is replaced with the same rows, logs are deduplicated on read and
-the stop merge skips known ids.  Restarting from the checkpoint therefore
-neither loses nor repeats a delivery.
+A delivery is all rows with one ``(feed_file, landed_at)``; it may land in
+several files, and a run may start while it is still landing.  A file stream per
+mode picks up what has landed; ``foreachBatch`` then:
+
+1. adds the rows to the received rows, stored by ``feed_file`` and batch;
+2. rebuilds the trips of every delivery that got rows in this batch, from all
+   rows received for it, and stores them by mode, service day and delivery;
+3. for buses, merges the delivery's stops into the stop lookup, never
+   changing a stop that an earlier delivery brought;
+4. appends the deliveries to the delivery log.
+
+Readers take each day's trips from its latest delivery in the log.  So a later
+delivery replaces its day, even with no trips at all, an earlier one that
+arrives late never overrides it, and the trips of replaced deliveries still
+tell when a trip was first crowded.  A replayed batch replaces its own
+partitions with the same rows, so a restart from the checkpoint neither loses
+nor repeats a delivery.  The output folder and the checkpoint belong together:
+start both anew or neither.
 """
 
 from __future__ import annotations
@@ -29,13 +26,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from transitlens import presets
+from transitlens.functions.times import file_date
 from transitlens.operators import cleaning, dimensions, stats
 from transitlens.operators.joins import broadcast_if_small
-from transitlens.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA
+from transitlens.operators.trips import TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA
+from transitlens.plans.backfill import write_partitioned
 from transitlens.plans.feeds import FeedSet
 from transitlens.sources import landed, tables
+from transitlens.sources.tables import DELIVERED_AT
 
 
 class IngestLayout:
@@ -43,9 +44,8 @@ class IngestLayout:
 
     def __init__(self, out: str):
         self.out = out.rstrip("/")
+        self.received = f"{self.out}/received"
         self.trips = f"{self.out}/trips"
-        self.counts = f"{self.out}/counts"
-        self.alerts = f"{self.out}/alert_log"
         self.stops = f"{self.out}/stops"
         self.deliveries = f"{self.out}/deliveries"
 
@@ -57,94 +57,54 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
-
-
-def newest_unapplied(batch: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """Rows of each file's newest delivery in the batch, when that delivery is
-    newer than every delivery already applied to the file."""
-    newest = batch.groupBy("feed_file").agg(F.max("landed_at").alias("landed_at"))
-    if applied is not None:
-        done = applied.groupBy("feed_file").agg(F.max("landed_at").alias("_done"))
-        newest = newest.join(done, "feed_file", "left").filter(
-            F.col("_done").isNull() | (F.col("landed_at") > F.col("_done"))).drop("_done")
-    return batch.join(broadcast_if_small(newest), ["feed_file", "landed_at"], "left_semi")
-
-
-def _crowded_alerts(trips: DataFrame, landed_at) -> DataFrame:
-    return stats.crowded(trips).filter("crowded").select(
-        "mode", "service_date", "trip_key", F.lit(landed_at).cast("timestamp_ntz").alias("alerted_at"))
-
-
-def apply_deliveries(spark: SparkSession, batch: DataFrame, mode: str, tables_root: str,
-                     layout: IngestLayout) -> None:
-    """Applies the deliveries of one micro-batch of one mode."""
-    batch = batch.persist()
-    try:
-        # One row per delivery in the batch: bounded by the files per trigger.
-        delivered = batch.groupBy("feed_file", "landed_at").count().collect()
-        if not delivered:
-            return
-        applied = _read_or_none(spark, layout.deliveries)
-        if applied is not None:
-            applied = applied.filter(F.col("mode") == mode)
-        newest = newest_unapplied(batch, applied)
-        landed_by_date = broadcast_if_small(tables.with_file_date(
-            newest.select("feed_file", "landed_at").distinct(), mode).select("service_date", "landed_at"))
-        trips = FeedSet(spark, tables_root, frames={mode: newest}).trips((mode,)).select(*TRIP_COLUMNS) \
-            .join(landed_by_date.withColumnRenamed("landed_at", "delivered_at"), "service_date").persist()
-        try:
-            (trips.select(*TRIP_COLUMNS, "delivered_at").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("mode", "service_date").parquet(layout.trips))
-            # Every delivered day gets a count row, 0 when the delivery builds no trip.
-            counts = landed_by_date.select(F.lit(mode).alias("mode"), "service_date").join(
-                stats.output_counts(trips), ["mode", "service_date"], "left").select(
-                "mode", "service_date", F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"))
-            (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("mode", "service_date").parquet(layout.counts))
-            applied_now = {(r["feed_file"], r["landed_at"])
-                           for r in newest.select("feed_file", "landed_at").distinct().collect()}
-            alerts = [stats.crowded(trips).filter("crowded").select(
-                "mode", "service_date", "trip_key", F.col("delivered_at").alias("alerted_at"))]
-            # A delivery superseded inside the same batch still raises its alerts.
-            for r in delivered:
-                key = (r["feed_file"], r["landed_at"])
-                if key in applied_now:
-                    continue
-                rows = batch.filter((F.col("feed_file") == key[0]) & (F.col("landed_at") == F.lit(key[1])))
-                older = FeedSet(spark, tables_root, frames={mode: rows}).trips((mode,))
-                alerts.append(_crowded_alerts(older, key[1]))
-            out = alerts[0]
-            for a in alerts[1:]:
-                out = out.unionByName(a)
-            out.write.mode("append").parquet(layout.alerts)
-        finally:
-            trips.unpersist()
-        if mode == "bus":
-            # Stops merge delivery by delivery in landing order: the first
-            # landed delivery naming a stop wins, known stops never change.
-            feeds = FeedSet(spark, tables_root)
-            incoming = dimensions.delivery_stops(cleaning.bus_rows(batch, feeds.public_routes))
-            stored = _read_or_none(spark, layout.stops)
-            if stored is not None:
-                incoming = incoming.join(stored.select("stop_id"), "stop_id", "left_anti")
-            incoming.select(*dimensions.STOP_COLUMNS).write.mode("append").parquet(layout.stops)
-        log = spark.createDataFrame([(mode, r["feed_file"], r["landed_at"]) for r in delivered],
-                                    "mode string, feed_file string, landed_at timestamp_ntz")
-        log.write.mode("append").parquet(layout.deliveries)
-    finally:
-        batch.unpersist()
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, mode: str, tables_root: str,
+                layout: IngestLayout, build=("trips", "stops")) -> None:
+    """Applies the rows of one micro-batch of one mode."""
+    path = f"{layout.received}/{mode}"
+    write_partitioned(batch.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", "feed_file"),
+                      path, ("feed_file", "batch"))
+    received = spark.read.schema(StructType([*batch.schema, StructField("batch", LongType())])).parquet(path)
+    touched = received.where(F.col("batch") == batch_id).select("feed_file", "landed_at").distinct()
+    rows = received.drop("batch").join(broadcast_if_small(touched), ["feed_file", "landed_at"], "left_semi")
+    if "trips" in build:
+        trips = FeedSet(spark, tables_root, frames={mode: rows}, every_delivery=True).trips((mode,))
+        parts = ("mode", "service_date", DELIVERED_AT)
+        write_partitioned(trips.select(*TRIP_COLUMNS, DELIVERED_AT).hint("rebalance", *parts), layout.trips, parts)
+    if "stops" in build and mode == "bus":
+        _merge_stops(spark, cleaning.bus_rows(rows, FeedSet(spark, tables_root).public_routes), batch_id, layout)
+    touched.select(F.lit(mode).alias("mode"), "feed_file", "landed_at").write.mode("append").parquet(layout.deliveries)
+
+
+def _merge_stops(spark: SparkSession, bus_rows: DataFrame, batch_id: int, layout: IngestLayout) -> None:
+    """Adds stops not known before this batch, and earlier rows of the delivery that first named a known stop."""
+    incoming = dimensions.delivery_stops(bus_rows).withColumn("since", F.lit(batch_id).cast("bigint"))
+    if _exists(spark, layout.stops):
+        known = _first_named(spark.read.parquet(layout.stops).where(F.col("batch") < batch_id)).select(
+            "stop_id", F.struct("landed_at", "service_date").alias("by"), F.col("row_id").alias("known_row"),
+            F.col("since").alias("known_since"))
+        same_delivery = F.struct("landed_at", "service_date") == F.col("by")
+        incoming = (incoming.join(known, "stop_id", "left")
+                    .where(F.col("by").isNull() | (same_delivery & (F.col("row_id") < F.col("known_row"))))
+                    .withColumn("since", F.coalesce("known_since", "since")).drop("by", "known_row", "known_since"))
+    write_partitioned(incoming.withColumn("batch", F.lit(batch_id).cast("bigint")).coalesce(1), layout.stops, ("batch",))
+
+
+def _first_named(log: DataFrame) -> DataFrame:
+    """Each stop as the delivery that first named it has it."""
+    order = ["since", "landed_at", "service_date", "row_id"]
+    values = F.struct(*order, *[c for c in dimensions.STOP_COLUMNS if c != "stop_id"])
+    return log.groupBy("stop_id").agg(F.min_by(values, F.struct(*order)).alias("v")).select("stop_id", "v.*")
 
 
 def run_ingest(spark: SparkSession, landing: str, tables_root: str, out: str, checkpoint: str,
-               modes=presets.ALL_MODES, files_per_batch: int | None = None) -> IngestLayout:
+               modes=presets.ALL_MODES, files_per_batch: int | None = None,
+               build=("trips", "stops")) -> IngestLayout:
     """Processes every delivery landed so far and stops (``availableNow``).
 
     ``landing/<mode>/`` holds the delivery files of each mode; rerunning with
     the same ``checkpoint`` picks up only deliveries landed since.  The small
     dimension tables (routes, line names) are read from ``tables_root``.
+    ``build`` names what to keep: ``trips``, bus ``stops`` or both.
     """
     layout = IngestLayout(out)
     for mode in modes:
@@ -157,7 +117,7 @@ def run_ingest(spark: SparkSession, landing: str, tables_root: str, out: str, ch
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         stream = reader.parquet(src)
         query = (stream.writeStream
-                 .foreachBatch(lambda batch, _id, m=mode: apply_deliveries(spark, batch, m, tables_root, layout))
+                 .foreachBatch(lambda batch, i, m=mode: apply_batch(spark, batch, i, m, tables_root, layout, build))
                  .option("checkpointLocation", os.path.join(checkpoint, mode))
                  .trigger(availableNow=True)
                  .start())
@@ -166,7 +126,8 @@ def run_ingest(spark: SparkSession, landing: str, tables_root: str, out: str, ch
 
 
 def run_text_ingest(spark: SparkSession, landing: str, tables_root: str, out: str, checkpoint: str,
-                    modes=presets.ALL_MODES, sep: str = "|", files_per_batch: int | None = None) -> IngestLayout:
+                    modes=presets.ALL_MODES, sep: str = "|", files_per_batch: int | None = None,
+                    build=("trips", "stops")) -> IngestLayout:
     """Ingests landed daily text files as they arrive (``availableNow``).
 
     Each delivery is a folder ``landing/<mode>/<delivery>/`` holding
@@ -188,9 +149,9 @@ def run_text_ingest(spark: SparkSession, landing: str, tables_root: str, out: st
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
 
-        def apply_lines(batch: DataFrame, _id: int, m: str = mode) -> None:
+        def apply_lines(batch: DataFrame, batch_id: int, m: str = mode) -> None:
             rows = landed.bind_lines(batch, m, sep=sep).withColumnRenamed("file_name", "feed_file")
-            apply_deliveries(spark, rows.drop("file_path", "file_date"), m, tables_root, layout)
+            apply_batch(spark, rows.drop("file_path", "file_date"), batch_id, m, tables_root, layout, build)
 
         query = (lines.writeStream.foreachBatch(apply_lines)
                  .option("checkpointLocation", os.path.join(checkpoint, mode))
@@ -199,44 +160,44 @@ def run_text_ingest(spark: SparkSession, landing: str, tables_root: str, out: st
     return layout
 
 
-def _latest_applied(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """``(mode, service_date, landed_at)`` of the delivery in force per day."""
-    log = spark.read.parquet(layout.deliveries)
-    parts = []
-    for mode in presets.ALL_MODES:
-        part = tables.with_file_date(log.filter(F.col("mode") == mode), mode)
-        parts.append(part.select("mode", "service_date", "landed_at"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("mode", "service_date").agg(F.max("landed_at").alias("landed_at"))
+def _latest(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """``(mode, service_date, delivered_at)`` of the delivery in force per day."""
+    day = F.lit(None).cast("date")
+    for mode, feed in presets.FEED_BY_MODE.items():
+        day = F.when(F.col("mode") == mode, file_date("feed_file", feed)).otherwise(day)
+    return (spark.read.parquet(layout.deliveries).groupBy("mode", day.alias("service_date"))
+            .agg(F.max("landed_at").alias(DELIVERED_AT)))
+
+
+def _every_trip(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    return spark.read.schema(f"{TRIP_SCHEMA}, {DELIVERED_AT} timestamp_ntz").parquet(layout.trips)
 
 
 def stored_trips(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """The trip table kept current by the ingestion: each day's trips from the
-    delivery in force, so a re-delivery that builds no trip empties its day."""
-    trips = spark.read.schema(TRIP_SCHEMA + ", delivered_at timestamp_ntz").parquet(layout.trips)
-    latest = broadcast_if_small(_latest_applied(spark, layout).withColumnRenamed("landed_at", "delivered_at"))
-    return trips.join(latest, ["mode", "service_date", "delivered_at"], "left_semi").select(*TRIP_COLUMNS)
+    """The trips kept current by the ingestion: each day's from its delivery in force."""
+    latest = broadcast_if_small(_latest(spark, layout))
+    return _every_trip(spark, layout).join(latest, ["mode", "service_date", DELIVERED_AT], "left_semi").select(*TRIP_COLUMNS)
 
 
 def stored_counts(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """Live trip count per mode and service day (days with trips)."""
-    return (spark.read.parquet(layout.counts).filter(F.col("trips") > 0)
-            .select("mode", "service_date", F.col("trips").cast("bigint").alias("trips")))
+    """Live trip count per mode and service day (days with trips).
+
+    The three columns it needs are partition values, so no trip data is read.
+    """
+    return stats.output_counts(stored_trips(spark, layout))
 
 
 def crowded_trip_alerts(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Crowded trips of the deliveries in force, each with the landing time
     of the first delivery in which it was crowded."""
-    trips = stats.crowded(stored_trips(spark, layout)).filter("crowded")
-    first = spark.read.parquet(layout.alerts).groupBy("mode", "service_date", "trip_key").agg(
-        F.min("alerted_at").alias("first_alerted"))
-    return trips.join(first, ["mode", "service_date", "trip_key"], "left").select(
-        "mode", "service_date", "trip_key", "line", "peak_load",
-        F.col("first_alerted").cast("timestamp_ntz").alias("first_alerted"))
+    latest = broadcast_if_small(_latest(spark, layout).withColumnRenamed(DELIVERED_AT, "in_force"))
+    crowded = stats.crowded(_every_trip(spark, layout)).filter("crowded").join(latest, ["mode", "service_date"])
+    current = F.when(F.col(DELIVERED_AT) == F.col("in_force"), F.struct("line", "peak_load"))
+    return (crowded.groupBy(*TRIP_KEY)
+            .agg(F.max(current).alias("now"), F.min(DELIVERED_AT).alias("first_alerted"))
+            .where("now IS NOT NULL").select(*TRIP_KEY, "now.line", "now.peak_load", "first_alerted"))
 
 
 def stored_stops(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """The stop lookup kept current by the ingestion."""
-    return spark.read.parquet(layout.stops).select(*dimensions.STOP_COLUMNS)
+    return _first_named(spark.read.parquet(layout.stops)).select(*dimensions.STOP_COLUMNS)
