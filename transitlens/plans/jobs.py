@@ -15,7 +15,7 @@ from transitlens import presets
 from transitlens.functions import loads as L
 from transitlens.functions import text as T
 from transitlens.functions import times as TM
-from transitlens.operators import cleaning, elements, quality, stats, views
+from transitlens.operators import cleaning, elements, quality, services, stats, views
 from transitlens.operators import trips as trip_ops
 from transitlens.operators.joins import broadcast_if_small
 from transitlens.operators.trips import TRIP_KEY
@@ -382,7 +382,7 @@ def filter_board_facets(spark: SparkSession, root: str, line=("T1", "M1"), direc
         "destination", "at", "peak_load", "band")
 
 
-def search_board_text(spark: SparkSession, root: str, text: str = "central towards") -> DataFrame:
+def search_board_text(spark: SparkSession, root: str, text: str = "green towards") -> DataFrame:
     """Station board rows matching every word of a free text."""
     return views.search_board_text(station_board(spark, root), text).select(
         "mode", "service_date", "trip_key", "pos", "station")
@@ -553,3 +553,65 @@ def slim_rail_export(spark: SparkSession, root: str, out: str | None = None) ->
     rows = slim_psv.slim_rail_rows(fs.in_force("rail"), tables.regional_lines(spark, root), fs.line_codes("rail"))
     slim_psv.write_slim_psv(rows, out)
     return rows
+
+
+# --- services at a stop -------------------------------------------------------------
+
+def service_headways(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, mean gap and mean load per line, direction, stop and hour."""
+    return services.headways(FeedSet(spark, root).all_trips)
+
+
+def quieter_services(spark: SparkSession, root: str, within_minutes: int = 30) -> DataFrame:
+    """The nearest departure with room for every crowded one."""
+    return services.quieter_services(FeedSet(spark, root).all_trips, within_minutes)
+
+
+def interchange_waits(spark: SparkSession, root: str, within_minutes: int = 60) -> DataFrame:
+    """Waits and crowding met when changing lines at a stop."""
+    return services.interchange_waits(FeedSet(spark, root).all_trips, within_minutes)
+
+
+def network_load_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles, people aboard and capacity per line and quarter hour."""
+    return services.load_timeline(FeedSet(spark, root).all_trips)
+
+
+def boarding_surges(spark: SparkSession, root: str, times_usual: float = 2.0) -> DataFrame:
+    """Days with far more boardings at a stop than usual."""
+    return services.boarding_surges(FeedSet(spark, root).all_trips, times_usual)
+
+
+# --- corrections and stored trips -----------------------------------------------------
+
+def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Trips added, removed or changed by each corrected delivery of a daily file."""
+    feeds = FeedSet(spark, root, every_delivery=True)
+    deliveries = _union([tables.with_file_date(feeds.raw(m).select("feed_file", "landed_at").distinct(), m)
+                         .select(F.lit(m).alias("mode"), "service_date", "feed_file", "landed_at") for m in presets.ALL_MODES])
+    return services.trip_changes(feeds.all_trips, deliveries)
+
+
+def stored_trip_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the trips and bus stops once, then lists every call from the stored tables."""
+    out = work_dir(spark, "stored-trips")
+    backfill_plan.backfill(spark, root, out)
+    return find_trip_calls(spark, out)
+
+
+def find_trip_calls(spark: SparkSession, stored: str, modes=None, start=None, end=None, stop: str | None = None,
+                    line: str | None = None, trip_key: str | None = None) -> DataFrame:
+    """Stops of the trips that a backfill stored in ``stored``, without reading the feeds.
+
+    All given conditions hold: modes and an inclusive range of service days, which
+    select partitions, an exact stop or trip key, and a line in any case.
+    """
+    trips = backfill_plan.read_trips(spark, f"{stored}/trips")
+    conditions = [(modes, lambda: F.col("mode").isin(list(modes))), (start, lambda: F.col("service_date") >= F.lit(start).cast("date")),
+                  (end, lambda: F.col("service_date") <= F.lit(end).cast("date")), (trip_key, lambda: F.col("trip_key") == trip_key),
+                  (line, lambda: F.lower("line") == line.lower())]
+    for value, condition in conditions:
+        if value is not None:
+            trips = trips.where(condition())
+    found = services.trip_calls(trips, spark.read.parquet(f"{stored}/stops"))
+    return found if stop is None else found.where(F.col("stop") == stop)

@@ -577,7 +577,7 @@ def _any_contains(word: str) -> str:
 
 SEARCH_BOARD_TEXT = f"""
 SELECT mode, service_date, trip_key, pos, station FROM ({STATION_BOARD})
-WHERE {_any_contains('central')} AND {_any_contains('towards')}"""
+WHERE {_any_contains('green')} AND {_any_contains('towards')}"""
 
 FACET_COUNTS = f"""
 WITH b AS ({STATION_BOARD})
@@ -731,6 +731,73 @@ SELECT stop_id,
        v.s AS suburb, v.la AS lat, v.lo AS lon
 FROM f"""
 
+_CALL_TS = f"CASE WHEN mode = 'bus' THEN {_clock_ts('service_date', 'actual')} ELSE event_ts END"
+_CROWDED = f"{_band('peak_load', _eff())} IN ('red', 'maroon')"
+_CALLS = f"""
+WITH el AS (SELECT *, {_CALL_TS} AS ts, {_CROWDED} AS crowded FROM ({_ALL_EL})),
+ends AS (SELECT {_K}, min(ts) AS first_at, max(ts) AS last_at FROM el GROUP BY {_K}),
+calls AS (SELECT {_K}, stop, line, direction, peak_load, crowded, min(ts) AS at, max(load) AS load,
+                 first_at < min(ts) AS arrives, last_at > min(ts) AS departs
+          FROM el JOIN ends USING ({_K}) WHERE stop IS NOT NULL AND ts IS NOT NULL
+          GROUP BY {_K}, stop, line, direction, peak_load, crowded, first_at, last_at)"""
+
+SERVICE_HEADWAYS = f"""{_CALLS}
+SELECT mode, line, direction, stop, hour("at")::INTEGER AS hour, count(*) AS trips, avg(gap) AS mean_gap, avg(load) AS mean_load
+FROM (SELECT *, epoch("at") - epoch(lag("at") OVER (PARTITION BY mode, service_date, line, direction, stop ORDER BY "at")) AS gap
+      FROM calls)
+GROUP BY mode, line, direction, stop, hour("at") """
+
+QUIETER_SERVICES = f"""{_CALLS}
+SELECT c.mode, c.service_date, c.trip_key, c.stop, c.line, c.direction, c.at AS departs_at, c.peak_load,
+       a.trip_key AS alt_trip_key, a.at AS alt_departs_at, a.peak_load AS alt_peak_load,
+       (epoch(a.at) - epoch(c.at))::BIGINT AS shift_seconds
+FROM calls c LEFT JOIN calls a
+  ON a.departs AND NOT a.crowded AND a.mode = c.mode AND a.service_date = c.service_date AND a.line = c.line
+     AND a.direction = c.direction AND a.stop = c.stop AND abs(epoch(a.at) - epoch(c.at)) <= 1800
+WHERE c.departs AND c.crowded
+QUALIFY row_number() OVER (PARTITION BY c.mode, c.service_date, c.trip_key, c.stop
+                           ORDER BY abs(epoch(a.at) - epoch(c.at)), a.at DESC, a.trip_key) = 1"""
+
+INTERCHANGE_WAITS = f"""{_CALLS},
+met AS (
+  SELECT a.mode, a.stop, a.line AS from_line, d.line AS to_line, d.direction AS to_direction,
+         epoch(d.at) - epoch(a.at) AS wait, coalesce(d.crowded, false) AS crowded
+  FROM calls a JOIN calls d ON a.arrives AND d.departs AND a.mode = d.mode AND a.service_date = d.service_date
+       AND a.stop = d.stop AND a.line != d.line AND epoch(d.at) - epoch(a.at) BETWEEN 0 AND 3600
+  QUALIFY row_number() OVER (PARTITION BY a.mode, a.service_date, a.stop, a.trip_key, d.line, d.direction
+                             ORDER BY d.at, d.trip_key) = 1),
+every AS (SELECT mode, stop, line AS from_line, count(*) AS arrivals FROM calls WHERE arrives GROUP BY mode, stop, line)
+SELECT mode, stop, from_line, to_line, to_direction, arrivals, count(*) AS connections, avg(wait) AS mean_wait,
+       count(*) FILTER (WHERE crowded) AS crowded
+FROM met JOIN every USING (mode, stop, from_line)
+GROUP BY mode, stop, from_line, to_line, to_direction, arrivals"""
+
+NETWORK_LOAD_TIMELINE = f"""
+WITH el AS (SELECT {_K}, line, coalesce({_eff()}, 0) AS room, pos, load0, {_CALL_TS} AS ts FROM ({_ALL_EL})),
+legs AS (
+  SELECT mode, line, room, ts, lead(ts) OVER w AS until, lead(load0) OVER w AS aboard FROM el
+  WHERE ts >= service_date AND ts < service_date + INTERVAL 48 HOUR WINDOW w AS (PARTITION BY {_K} ORDER BY ts, pos))
+SELECT mode, line, instant, count(*) AS trips, sum(aboard)::BIGINT AS aboard, sum(room)::BIGINT AS capacity
+FROM (SELECT *, unnest(range(time_bucket(INTERVAL 15 MINUTE, ts), until, INTERVAL 15 MINUTE)) AS instant
+      FROM legs WHERE until IS NOT NULL)
+WHERE instant >= ts GROUP BY mode, line, instant"""
+
+BOARDING_SURGES = f"""
+WITH days AS (
+  SELECT mode, stop, service_date, CASE WHEN isodow(service_date) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_type,
+         sum(greatest(next_load - load0, 0))::BIGINT AS boardings
+  FROM ({_ALL_EL}) WHERE stop IS NOT NULL GROUP BY mode, stop, service_date)
+SELECT mode, stop, service_date, day_type, boardings, usual, days
+FROM (SELECT *, median(boardings) OVER w AS usual, count(*) OVER w AS days FROM days
+      WINDOW w AS (PARTITION BY mode, stop, day_type))
+WHERE boardings > 2 * usual"""
+
+
+STORED_TRIP_CALLS = f"""
+SELECT {_K}, pos, trip_name, line, direction, stop, CASE WHEN mode = 'bus' THEN d.name ELSE stop END AS stop_name,
+       {_CALL_TS} AS visit_ts, load, peak_load, {_eff()} AS effective_capacity, {_band('peak_load', _eff())} AS band
+FROM ({_ALL_EL}) e LEFT JOIN ({BUS_STOP_DIMENSION}) d ON e.mode = 'bus' AND d.stop_id = e.stop"""
+
 REFERENCE_SQL = {
     "rail_trips": RAIL_TRIPS,
     "light_rail_trips": LIGHT_RAIL_TRIPS,
@@ -807,4 +874,10 @@ REFERENCE_SQL = {
     "backfill_trips": BACKFILL_TRIPS,
     "load_lookups_json": LOAD_LOOKUPS_JSON,
     "slim_rail_export": SLIM_RAIL_EXPORT,
+    "service_headways": SERVICE_HEADWAYS,
+    "quieter_services": QUIETER_SERVICES,
+    "interchange_waits": INTERCHANGE_WAITS,
+    "network_load_timeline": NETWORK_LOAD_TIMELINE,
+    "boarding_surges": BOARDING_SURGES,
+    "stored_trip_calls": STORED_TRIP_CALLS,
 }
