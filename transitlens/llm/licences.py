@@ -86,7 +86,8 @@ def train(ordinary: DataFrame, penalty: float = 0.002) -> tuple[dict[str, float]
              .select(F.lit(ORDINARY).alias("family"), _grams(_words("text")).alias("grams"), "weight"))
     rows = known.unionByName(plain).withColumn(
         "label", F.array_position(F.array(*map(F.lit, names)), F.col("family")).cast("double") - 1).repartition(1).cache()
-    vectors = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(rows)
+    # The words and pairs of the notices are the features; ordinary text has no end of others.
+    vectors = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(rows.where(F.col("family") != ORDINARY))
     model = LogisticRegression(weightCol="weight", family="multinomial", elasticNetParam=1.0, regParam=penalty,
                                standardization=False, maxIter=100).fit(vectors.transform(rows))
     rows.unpersist()
