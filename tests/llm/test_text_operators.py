@@ -127,6 +127,20 @@ def test_text_scores_count_tokens_and_prefer_likely_text(spark):
     assert rows[55].score / 51 > rows[61].score / 4
 
 
+def test_text_scores_beat_word_frequencies_on_texts_not_learned_from(spark):
+    rng = random.Random(12)
+    known = [prose(rng, 100, "abcdefghij").split(), prose(rng, 100, "klmnopqrst").split()]
+    texts = [" ".join(rng.choices(known[i % 2], k=80)) for i in range(120)]
+    langs = ["one" if i % 2 == 0 else "two" for i in range(120)]
+    rows = [r for r in scoring.score_texts(docs(spark, texts, langs), F.col("doc_id") < 90).collect() if r.doc_id >= 90]
+    assert len(rows) == 30 and all(0 > r.score > r.base_score for r in rows)
+
+
+def test_times_before_counts_earlier_places_only():
+    assert scoring._times_before(np.array([3, 1, 3, 3, 1, 2])).tolist() == [0, 0, 1, 2, 1, 0]
+    assert scoring._times_before(np.zeros(0, np.int64)).tolist() == []
+
+
 def test_private_data_spans_and_redaction(spark):
     texts = ["mail a.b@c.example.org now", "host 10.1.2.300 and 10.1.2.30", "card 4111 1111 1111 1111.", "+1 (319) 555-2133 x", None]
     found = {r.doc_id: r.spans for r in private.find_private_data(docs(spark, texts)).collect()}
