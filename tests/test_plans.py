@@ -45,6 +45,13 @@ def test_bus_trips_shuffle_once(spark):
     assert trip_key_shuffles(text) == 1
 
 
+def test_station_figures_build_no_rail_trips(spark):
+    root = data_dir("sf0.01")
+    assert trip_key_shuffles(plan_text(jobs.station_hourly_load(spark, root))) == 0
+    assert trip_key_shuffles(plan_text(jobs.station_list(spark, root))) == 0
+    assert trip_key_shuffles(plan_text(jobs.approx_station_load_quantiles(spark, root))) == 1
+
+
 def test_filters_reach_the_scan(spark):
     text = plan_text(jobs.prefilter_rail_rows(spark, data_dir("sf0.01")))
     assert "StringContains(card_type,All card types)" in text

@@ -48,6 +48,11 @@ def elements(trips: DataFrame, trip_cols=(), keys=TRIP_KEY) -> DataFrame:
     return with_loads(trips).select(*keys, *trip_cols, F.inline(arr))
 
 
+def stop_visits(table: DataFrame) -> DataFrame:
+    """One row per visit of a stop: those of a trip table, or ``table`` itself if it has no trips."""
+    return elements(table) if "stops" in table.columns else table
+
+
 def explode_stops(trips: DataFrame) -> DataFrame:
     """Unnests trips into one row per stop with its position."""
     return trips.select(*TRIP_KEY, F.posexplode("stops").alias("pos", "s")).select(

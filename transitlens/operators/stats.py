@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from transitlens import presets
 from transitlens.functions import loads as L
 from transitlens.functions.times import service_timestamp
-from transitlens.operators.elements import elements
+from transitlens.operators.elements import elements, stop_visits
 
 
-def station_hourly_load(trips: DataFrame) -> DataFrame:
-    """Mean and greatest load by station, hour of day and weekday/weekend."""
-    el = elements(trips).filter(
+def station_hourly_load(visits: DataFrame) -> DataFrame:
+    """Mean and greatest load by station, hour of day and weekday/weekend.
+
+    ``visits`` are stop events or a trip table.
+    """
+    el = stop_visits(visits).filter(
         F.col("stop").isNotNull() & F.col("event_ts").isNotNull() & F.col("load").isNotNull())
     day_type = F.when(F.dayofweek("service_date").between(2, 6), F.lit("weekday")).otherwise(F.lit("weekend"))
     return el.groupBy(
@@ -113,13 +116,13 @@ def top_boarding_stops(trips: DataFrame, k: int = 20) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("mode", F.col("rank").cast("int").alias("rank"), "stop", "boardings")
 
 
-def approx_station_load_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of stop loads per station.
+def approx_station_load_quantiles(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of stop loads per station, from stop events or a trip table.
 
     ``percentile_approx`` keeps a mergeable quantile summary per group, with
     rank error at most ``n / accuracy``.
     """
-    el = elements(trips).filter(F.col("stop").isNotNull() & F.col("load").isNotNull())
+    el = stop_visits(visits).filter(F.col("stop").isNotNull() & F.col("load").isNotNull())
     g = el.groupBy("mode", "stop").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("load", [0.5, 0.9], accuracy).alias("q"),
@@ -127,9 +130,9 @@ def approx_station_load_quantiles(trips: DataFrame, accuracy: int = 10000) -> Da
     return g.select("mode", "stop", "n", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
 
 
-def approx_distinct_trips_per_stop(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct trips serving each stop (HyperLogLog++)."""
-    el = elements(trips).filter(F.col("stop").isNotNull())
+def approx_distinct_trips_per_stop(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate number of distinct trips serving each stop (HyperLogLog++), from stop events or a trip table."""
+    el = stop_visits(visits).filter(F.col("stop").isNotNull())
     g = el.groupBy("mode", "stop").agg(
         F.approx_count_distinct(F.struct("service_date", "trip_key"), rsd).alias("trips"))
     return g.select("mode", "stop", F.greatest(F.col("trips"), F.lit(1)).cast("bigint").alias("trips"))

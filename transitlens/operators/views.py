@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from transitlens.functions import loads as L
 from transitlens.functions import text as T
 from transitlens.functions import times as TM
-from transitlens.operators.elements import elements, rail_empty_flag, with_loads
+from transitlens.operators.elements import elements, rail_empty_flag, stop_visits, with_loads
 from transitlens.operators.joins import broadcast_if_small
 from transitlens.operators.trips import TRIP_KEY
 
@@ -187,13 +187,14 @@ def trip_summary(trips: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def stop_trip_index(trips: DataFrame) -> DataFrame:
+def stop_trip_index(visits: DataFrame) -> DataFrame:
     """Stop to the trips calling there each day, one entry per visit.
 
-    The list is the view's own output; ``collect_list`` is combined map-side
-    before the shuffle on ``(mode, service_date, stop)``.
+    ``visits`` are stop events or a trip table.  The list is the view's own
+    output, so each visit's trip key crosses the shuffle on
+    ``(mode, service_date, stop)`` once.
     """
-    el = elements(trips).filter(F.col("stop").isNotNull())
+    el = stop_visits(visits).filter(F.col("stop").isNotNull())
     g = el.groupBy("mode", "service_date", "stop").agg(F.sort_array(F.collect_list("trip_key")).alias("trip_keys"))
     return g.select("mode", "service_date", "stop", "trip_keys", F.size("trip_keys").cast("bigint").alias("visits"))
 
@@ -205,9 +206,9 @@ def route_trip_index(bus_trips: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("trip_key")).alias("trip_keys"))
 
 
-def station_list(trips: DataFrame) -> DataFrame:
-    """Distinct stations per mode, numbered in code-point order."""
-    st = elements(trips).filter(F.col("stop").isNotNull()).select("mode", F.col("stop").alias("station")).distinct()
+def station_list(visits: DataFrame) -> DataFrame:
+    """Distinct stations per mode of stop events or a trip table, numbered in code-point order."""
+    st = stop_visits(visits).filter(F.col("stop").isNotNull()).select("mode", F.col("stop").alias("station")).distinct()
     w = Window.partitionBy("mode").orderBy("station")
     return st.select("mode", "station", F.row_number().over(w).alias("ordinal"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from transitlens import presets
 from transitlens.operators import cleaning, dimensions, trips as trip_ops
+from transitlens.operators.elements import elements
 from transitlens.sources import tables
 
 
@@ -145,6 +146,12 @@ class FeedSet:
     def bus_unified(self) -> DataFrame:
         return trip_ops.unify_trips(None, self.bus_trips)
 
+    @cached_property
+    def stop_visits(self) -> DataFrame:
+        """Every visit of a stop.  Only buses build trips first, as their rows are chosen within a trip."""
+        columns = ["mode", "service_date", "trip_key", "stop", "event_ts", "load"]
+        return self.rail_family_events().select(columns).unionByName(elements(self.bus_unified).select(columns))
+
     def conformed(self, modes=presets.ALL_MODES) -> DataFrame:
         """Raw rows of the in-force deliveries renamed to the shared columns;
         rail rows are reduced to the all-card-types rows first."""

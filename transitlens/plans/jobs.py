@@ -452,7 +452,7 @@ def peak_load_series(spark: SparkSession, root: str, route: str | None = None) -
 
 def stop_trip_index(spark: SparkSession, root: str) -> DataFrame:
     """Stops to the trips calling there each day."""
-    return views.stop_trip_index(FeedSet(spark, root).all_trips)
+    return views.stop_trip_index(FeedSet(spark, root).stop_visits)
 
 
 def route_trip_index(spark: SparkSession, root: str) -> DataFrame:
@@ -462,7 +462,7 @@ def route_trip_index(spark: SparkSession, root: str) -> DataFrame:
 
 def station_list(spark: SparkSession, root: str) -> DataFrame:
     """Sorted distinct stations per rail-family mode."""
-    return views.station_list(FeedSet(spark, root).rail_family_unified)
+    return views.station_list(FeedSet(spark, root).rail_family_events())
 
 
 def last_trip_per_name(spark: SparkSession, root: str) -> DataFrame:
@@ -479,7 +479,7 @@ def trips_for_keys(spark: SparkSession, root: str, by: str = "stop", values=("Ce
 
 def station_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     """Mean and greatest load per station, hour and day type."""
-    return stats.station_hourly_load(FeedSet(spark, root).rail_family_unified)
+    return stats.station_hourly_load(FeedSet(spark, root).rail_family_events())
 
 
 def route_hourly_load(spark: SparkSession, root: str) -> DataFrame:
@@ -509,20 +509,24 @@ def top_boarding_stops(spark: SparkSession, root: str, k: int = 20) -> DataFrame
 
 def approx_station_load_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of loads per stop."""
-    return stats.approx_station_load_quantiles(FeedSet(spark, root).all_trips)
+    return stats.approx_station_load_quantiles(FeedSet(spark, root).stop_visits)
 
 
 def approx_distinct_trips_per_stop(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of distinct trips per stop."""
-    return stats.approx_distinct_trips_per_stop(FeedSet(spark, root).all_trips)
+    return stats.approx_distinct_trips_per_stop(FeedSet(spark, root).stop_visits)
 
 
 # --- publishing -------------------------------------------------------------------
 
 def export_trips_json(spark: SparkSession, root: str, out: str | None = None, gzip: bool = False) -> DataFrame:
-    """Writes trip documents per mode and day and returns them."""
+    """Writes trip documents per mode and day and returns them.
+
+    The trips are built once and stored by mode and day, so each task writes the
+    documents of few days.
+    """
     out = out or work_dir(spark, "trips-json")
-    trips = FeedSet(spark, root).all_trips
+    trips = backfill_plan.store_trips(spark, FeedSet(spark, root).all_trips, work_dir(spark, "trips"))
     trips_json.write_trips_json(trips, out, gzip)
     return trips_json.trip_documents(trips)
 
