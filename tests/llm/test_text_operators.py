@@ -5,6 +5,7 @@ All texts, addresses and numbers here are made up for the tests.
 
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -99,6 +100,21 @@ def test_benchmark_passage_with_replaced_words(spark):
     assert {r.doc_id: r.matched_words for r in found} == {0: 13, 1: 11}
 
 
+def test_short_benchmark_items_with_any_allowed_replacement(spark):
+    texts, items = [], []
+    for size in range(5, 13):
+        item = [f"w{size}x{i}" for i in range(size)]
+        items.append((size, " ".join(item)))
+        for count in range(1, size // 5 + 1):
+            for gone in combinations(range(size), count):
+                changed = ["other" if i in gone else w for i, w in enumerate(item)]
+                texts.append(f"before it {' '.join(changed)} and after")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = contamination.contaminated(docs(spark, texts), bench).collect()
+    assert {r.doc_id for r in found} == set(range(len(texts)))
+    assert {r.word_start for r in found} == {2}
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(3)
     texts = [prose(rng, 30, "abcde" if i % 2 else "defgh") for i in range(80)] + [None, "12 34", ""]

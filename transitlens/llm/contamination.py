@@ -15,8 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Word offsets that each mask keeps.  With two replaced words anywhere in 13, the
-# first still hits somewhere; the second serves items too short for the first.
+# first still hits somewhere.
 MASKS = [(0, 1, 3, 6, 7), (0, 1, 2, 3, 4)]
+# Passages of fewer than LONG_WORDS words need shorter masks: with a fifth of the
+# words replaced anywhere in 5 to 12, one of these still hits.
+SHORT_MASKS = [(0, 1, 2), (0, 1, 3)]
+LONG_WORDS = 13
+SHORTEST_ITEM = 5
 # Seeds of the benchmark that are broadcast at a time; larger benchmarks are
 # searched in slices of this size.
 SLICE_SEEDS = 500_000
@@ -26,13 +31,13 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(at: Column, words: Column) -> Column:
+def _seeds(at: Column, words: Column, masks: list[tuple[int, ...]]) -> Column:
     """One hash per mask for the words from ``at`` on; words past the end are left out."""
-    return F.array(*[F.xxhash64(F.lit(m), *[F.get(words, at + o) for o in mask]) for m, mask in enumerate(MASKS)])
+    return F.array(*[F.xxhash64(F.lit(m), *[F.get(words, at + o) for o in mask]) for m, mask in enumerate(masks)])
 
 
-def _positions(words: Column) -> Column:
-    reach = min(mask[-1] for mask in MASKS) + 1
+def _positions(words: Column, masks: list[tuple[int, ...]]) -> Column:
+    reach = min(mask[-1] for mask in masks) + 1
     return F.when(F.size(words) >= reach, F.sequence(F.lit(0), F.size(words) - reach))
 
 
@@ -46,17 +51,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, overlap_words: int = 13,
     and digits, lower-cased.  ``word_start`` is where the item's first word falls
     in the document, negative if that is before its start.  Items shorter than
     five words, null texts and null ids are not compared; an item that is repeated, or a
-    document row that is, gives one result.  Other columns are not read.
+    document row that is, gives one result.  Other columns are not read.  The masks
+    find every such passage at a ``similarity`` of 0.8 or more and up to 13 ``overlap_words``.
     """
     items = (benchmark.select(F.col(item_col).alias("item_id"), _words(text_col).alias("item_words"))
-             .where("item_id IS NOT NULL AND item_words IS NOT NULL").distinct())
-    planted = (items.select("item_id", "item_words", F.explode(_positions(F.col("item_words"))).alias("item_at"))
+             .where("item_id IS NOT NULL").where(F.size("item_words") >= SHORTEST_ITEM).distinct())
+    short = F.least(F.size("item_words"), F.lit(overlap_words)) < LONG_WORDS
+    masks = MASKS if items.where(short).isEmpty() else MASKS + SHORT_MASKS
+    planted = (items.select("item_id", "item_words", F.explode(_positions(F.col("item_words"), masks)).alias("item_at"))
                .select("item_id", "item_at", F.size("item_words").alias("item_size"),
-                       F.explode(_seeds(F.col("item_at"), F.col("item_words"))).alias("seed")))
+                       F.explode(F.when(short, _seeds(F.col("item_at"), F.col("item_words"), masks))
+                                 .otherwise(_seeds(F.col("item_at"), F.col("item_words"), MASKS))).alias("seed")))
     slices = max(1, -(-planted.count() // SLICE_SEEDS))
     texts = (docs.select(F.col(id_col).alias("doc_id"), _words(text_col).alias("words")).where("doc_id IS NOT NULL")
-             .select("doc_id", "words", F.explode(_positions(F.col("words"))).alias("at"))
-             .select("doc_id", "words", "at", F.explode(_seeds(F.col("at"), F.col("words"))).alias("seed")))
+             .select("doc_id", "words", F.explode(_positions(F.col("words"), masks)).alias("at"))
+             .select("doc_id", "words", "at", F.explode(_seeds(F.col("at"), F.col("words"), masks)).alias("seed")))
     own = F.pmod(F.xxhash64("item_id"), F.lit(slices))
     return reduce(DataFrame.unionByName, [
         _overlaps(texts, planted.where(own == part), items.where(own == part), overlap_words, similarity)
