@@ -174,6 +174,28 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in rows] == [(0, 1, "MIT")]
 
 
+def test_reserved_rights_and_unlisted_licences(spark):
+    rng = random.Random(9)
+    notices = {"All rights reserved.": "Copyright", "Copyright (c) 2019 Ann Example": "Copyright",
+               "Licensed under the Artistic License 2.0.": "unknown",
+               "Distributed under the Sleepycat Public License.": "unknown", "Released under the MIT License.": "MIT"}
+    texts = [f"{prose(rng, 20)}\n{n}\n{prose(rng, 9)}" for n in notices]
+    rows = licences.scan_licences(docs(spark, texts)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in rows) == [(i, 1, f) for i, f in enumerate(notices.values())]
+
+
+def test_wrapped_licence_notice_is_found_once(spark):
+    header = ["# This program is free software: you can redistribute it and/or modify",
+              "# it under the terms of the GNU General Public License as published by",
+              "# the Free Software Foundation, either version 3 of the License, or", "# (at your option) any later version."]
+    rng = random.Random(11)
+    texts = ["\n".join([prose(rng, 9), *header, "#", prose(rng, 9)]),
+             "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.\n" + "\n".join(header[:3])]
+    rows = licences.scan_licences(docs(spark, texts)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in rows) == [
+        (0, 1, "GPL"), (1, 0, "MIT"), (1, 1, "Apache"), (1, 2, "GPL")]
+
+
 def test_nearest_vectors_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(8)
     points = rng.normal(size=(1500, 16))
