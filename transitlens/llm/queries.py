@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import contamination, language, licences, neighbours, packing, private, quality, repeats, scoring, simhash
+from transitlens.llm import (contamination, hyperminhash, interactions, language, licences, neighbours, packing, private,
+                             quality, repeats, scoring, simhash, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -97,3 +98,23 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors by cosine to every fiftieth vector."""
     return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's whitened place along the first 32 components, one row per component."""
+    found = whitening.whiten(_table(spark, root, "embeddings"), components=32)
+    parts = F.arrays_zip("whitened", "explained")
+    return found.select("vec_id", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "identity_error",
+                        F.posexplode(parts).alias("at", "part")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def shingle_set_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near copies: sets of three-word shingles that share 85% of their union."""
+    return hyperminhash.near_duplicates(_table(spark, root, "documents"), shingle=3, percent=85)
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, at each step of each of their 120 orders."""
+    failures = interactions.document_failures(_table(spark, root, "documents"))
+    return interactions.filter_interactions(failures, _table(spark, root, "labels"))
