@@ -56,7 +56,8 @@ def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, without special tokens added.
 
     Byte-level BPE vocabularies with the usual split pattern are merged by
-    tiktoken, which gives the same ids several times faster.
+    tiktoken, which gives the same ids several times faster.  It cannot split texts
+    with very long runs of blanks; those go to the exact tokenizer.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     spec = json.loads(tokenizer_json)
@@ -69,7 +70,10 @@ def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
 
     def encode(text: str) -> np.ndarray:
         if fast and not any(t in text for t in added) and not _UNUSUAL.search(text):
-            return fast.encode_to_numpy(text, disallowed_special=())
+            try:
+                return fast.encode_to_numpy(text, disallowed_special=())
+            except ValueError:
+                pass
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     return encode
