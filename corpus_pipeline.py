@@ -7,29 +7,42 @@ keep their columns; the last returns token sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.llm import contamination, packing, private, quality, simhash
+from transitlens.llm.storage import stored
 from transitlens.session import work_dir
 
+# Ids of dropped documents are broadcast up to this many, some 50 MB in memory.
+BROADCAST_IDS = 1_000_000
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects; it learns from all labels."""
+    """Drops documents that the quality classifier rejects; it learns from all labels.
+
+    Without labels of both kinds there is nothing to learn, and every document stays.
+    """
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    found = quality.score_quality(docs, labels, F.lit(True))
-    return _without(docs, found.where("predicted = 0"))
+    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi").where("quality IN (0, 1)")
+    if known.select("quality").distinct().count() < 2:
+        return docs
+    return _without(docs, lambda keyed: quality.score_quality(keyed, labels, F.lit(True)).where("predicted = 0"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates; repeated rows become one."""
-    found = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    return _without(docs, found.where("doc_id != component_id")).distinct()
+    kept = _without(docs, lambda keyed: simhash.near_duplicates(keyed, shingle=4, max_bits=4).where("doc_id != component_id"))
+    repeated = docs.select(_key(docs).alias("key")).groupBy("key").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.distinct()
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    return _without(docs, contamination.contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
+    return _without(docs, lambda keyed: contamination.contaminated(keyed, benchmark))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,8 +56,19 @@ def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return packing.pack(docs, packing.read_tokenizer())
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _key(docs: DataFrame) -> Column:
+    """The document's id; for rows without one a hash of all they hold, greater than ids usually are."""
+    return F.coalesce(F.col("doc_id"), F.xxhash64(*docs.columns).bitwiseAND((1 << 62) - 1) + F.lit(1 << 62))
+
+
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` less those whose key ``find`` returns as ``doc_id``.
+
+    Only ids are shuffled to find them; texts are where there are too many ids to broadcast.
+    """
+    dropped = stored(find(docs.withColumn("doc_id", _key(docs))).select(F.col("doc_id").alias("dropped_key")).distinct(), "dropped")
+    few = dropped.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(dropped) if few else dropped, _key(docs) == F.col("dropped_key"), "left_anti")
 
 
 STAGES = [

@@ -15,7 +15,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from transitlens.llm import tagger, words
 
@@ -121,6 +120,9 @@ def added_spans(texts: list[str], base: list[list[tuple[int, int, int]]], model:
     """
     out = [[] for _ in texts]
     for i, text in enumerate(texts):
+        taken = bytearray(len(text))
+        for s, _, e in base[i]:
+            taken[s:e] = b"\1" * (e - s)
         hits = np.array([m.start() for m in _NEEDS.finditer(text)])
         if not len(hits):
             continue
@@ -148,9 +150,9 @@ def added_spans(texts: list[str], base: list[list[tuple[int, int, int]]], model:
                     end = min(len(text), int(part[0]) * _STRIDE + e)
                     words_edge = (start == 0 or not text[start - 1].isalnum()) and (end == len(text) or not text[end].isalnum())
                     span = text[start:end]
-                    if (words_edge and _shape(KINDS[kind], span) and valid(KINDS[kind], span)
-                            and not any(x < end and start < y for x, _, y in [*base[i], *out[i]])):
+                    if words_edge and 1 not in taken[start:end] and _shape(KINDS[kind], span) and valid(KINDS[kind], span):
                         out[i].append((start, kind, end))
+                        taken[start:end] = b"\1" * (end - start)
     return out
 
 
@@ -163,11 +165,16 @@ def _shape(kind: str, span: str) -> bool:
     return regex.fullmatch(r"[(+]?[0-9][0-9 ().-]*[0-9]", span) is not None and (kind == "card" or " " in span or "-" in span)
 
 
-def find_private_data(docs: DataFrame, training_texts: int = 1500, id_col: str = "doc_id",
-                      text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``doc_id, text, spans`` for every row, and the columns of ``keep`` in a struct ``kept``.
+def _spans(texts: list[str], model: tagger.Tagger | None) -> list[list[tuple[int, int, int, bool]]]:
+    """``(start, kind, end, pattern)`` of each text's spans, in order."""
+    base = [pattern_spans(t) for t in texts]
+    added = added_spans(texts, base, model) if model else [[] for _ in texts]
+    return [sorted([(*s, True) for s in own] + [(*s, False) for s in extra]) for own, extra in zip(base, added, strict=True)]
+
 
-    A null text counts as empty.
+def find_private_data(docs: DataFrame, training_texts: int = 1500, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``doc_id, text, spans`` for every row; a null text counts as empty.
 
     ``spans`` lists ``kind, start, end, pattern`` in order of start and kind, in
     code points with the end exclusive; ``pattern`` is false for spans that the
@@ -176,28 +183,21 @@ def find_private_data(docs: DataFrame, training_texts: int = 1500, id_col: str =
     come back repeated.  Other columns of ``docs`` are not read.
     """
     picked = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
-                         *([F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept")] if keep else []))
+                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     model = _fit(picked, training_texts)
-    more = [f for f in picked.schema if f.name == "kept"]
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.bool_())]))
 
     def find(batches):
         for batch in batches:
             for a, b in words.row_slices(batch.column(1)):
-                texts = batch.column(1)[a:b].to_pylist()
-                base = [pattern_spans(t) for t in texts]
-                added = added_spans(texts, base, model) if model else [[] for _ in texts]
-                spans = [[{"kind": KINDS[k], "start": s, "end": e, "pattern": (s, k, e) in own}
-                          for s, k, e in sorted([*own, *extra])] for own, extra in zip(base, added, strict=True)]
-                kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
-                                           ("pattern", pa.bool_())]))
+                spans = [[{"kind": KINDS[k], "start": s, "end": e, "pattern": p} for s, k, e, p in own]
+                         for own in _spans(batch.column(1)[a:b].to_pylist(), model)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(spans, kind),
-                     *(batch.column(2).slice(a, b - a) for _ in more)], names=["doc_id", "text", "spans", *(f.name for f in more)])
+                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(spans, kind)],
+                    names=["doc_id", "text", "spans"])
 
-    span = T.StructType().add("kind", "string").add("start", "long").add("end", "long").add("pattern", "boolean")
-    schema = T.StructType().add("doc_id", "long").add("text", "string").add("spans", T.ArrayType(span))
-    return picked.mapInArrow(find, T.StructType([*schema, *more]))
+    return picked.mapInArrow(
+        find, "doc_id long, text string, spans array<struct<kind:string,start:long,end:long,pattern:boolean>>")
 
 
 def _fit(texts: DataFrame, training_texts: int) -> tagger.Tagger | None:
@@ -223,26 +223,30 @@ def _fit(texts: DataFrame, training_texts: int) -> tagger.Tagger | None:
     return tagger.train(rows, tags, _CLASSES, len(KINDS))
 
 
-def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def redact(docs: DataFrame, training_texts: int = 1500, text_col: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in angle brackets.
 
     Of spans that overlap, the first is named.  A null text becomes empty.
     """
-    others = [c for c in docs.columns if c != text_col]
-    found = find_private_data(docs, id_col=id_col, text_col=text_col, keep=others)
+    whole = docs.withColumn(text_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    model = _fit(whole.select(F.col(text_col).alias("text")), training_texts)
+    names = docs.columns
+    at = names.index(text_col)
+
+    def without(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
+        parts, done = [], 0
+        for start, kind, end, _ in spans:
+            if start >= done:
+                parts += [text[done:start], f"<{KINDS[kind].upper()}>"]
+            done = max(done, end)
+        return "".join([*parts, text[done:]])
 
     def replace(batches):
         for batch in batches:
-            out = []
-            for text, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                parts, at = [], 0
-                for s in spans:
-                    if s["start"] >= at:
-                        parts += [text[at:s["start"]], f"<{s['kind'].upper()}>"]
-                    at = max(at, s["end"])
-                out.append("".join([*parts, text[at:]]))
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.string()), batch.column(2)], names=["text", "kept"])
-
-    clean = found.select("text", "spans", "kept").mapInArrow(
-        replace, T.StructType([T.StructField("text", T.StringType()), found.schema["kept"]]))
-    return clean.select(*[F.col("text").alias(text_col) if c == text_col else F.col(f"kept.`{c}`") for c in docs.columns])
+            for a, b in words.row_slices(batch.column(at)):
+                part = batch.slice(a, b - a)
+                texts = part.column(at).to_pylist()
+                clean = pa.array(map(without, texts, _spans(texts, model)), pa.string())
+                yield pa.RecordBatch.from_arrays([clean if i == at else c for i, c in enumerate(part.columns)], names=names)
+
+    return whole.mapInArrow(replace, whole.schema)
