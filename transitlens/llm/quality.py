@@ -124,7 +124,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, trained_on, per_label: int
     rows = known.where("quality IN (0, 1)").where(trained_on).join(seen, "doc_id")
     sample = labelled_sample(rows, "quality", "doc_id", per_label)
     counts = {r[0]: r[1] for r in rows.groupBy("quality").count().collect()}
-    table = sample.select("quality", "statistics").orderBy(F.xxhash64("statistics")).toArrow()
+    table = sample.select("quality", "statistics", F.xxhash64("statistics").alias("place")).toArrow().sort_by("place")
     x = np.array(table["statistics"].to_pylist(), dtype=float).reshape(-1, len(STATISTICS))
     y = table["quality"].to_numpy().astype(float)
     model = boosting.fit(x, y)
