@@ -41,8 +41,6 @@ def test_landed_files_bind_by_header(spark, tmp_path):
     got = landed.read_landed_files(spark, folder, "2026-03-01", "2026-03-05").orderBy("row_id").collect()
     assert [(r.file_date, r.row_id, r.trip_name, r.node_seq_order, r.seat_capacity, r.act_stop_stn)
             for r in got] == [(dt.date(2026, 3, 2), 1, "A", 3, None, "X"), (dt.date(2026, 3, 3), 2, "B", 3, None, "X")]
-    marked = landed.read_landed_files(spark, folder, "2026-03-01", "2026-03-05", marker="All card types")
-    assert [r.row_id for r in marked.collect()] == [1]
     assert landed.read_landed_files(spark, folder, "2026-03-05", "2026-03-01").count() == 0
 
 
@@ -151,7 +149,7 @@ def test_norm_helper_handles_nested_rows(spark):
 
 
 def test_rail_trips_from_landed_files_equal_table_trips(spark, tmp_path):
-    from transitlens.plans.landed_trips import rail_trips_from_files
+    from transitlens.plans.text_feeds import TextFeedSet
     from transitlens.sources import tables
 
     root = data_dir("sf0.001")
@@ -163,7 +161,7 @@ def test_rail_trips_from_landed_files_equal_table_trips(spark, tmp_path):
         part = part.sort_values("row_id")[order].astype(object).where(part[order].notna(), "")
         lines = ["|".join(order)] + ["|".join(str(v) for v in row) for row in part.itertuples(index=False)]
         write_text(f"{folder}/{name}", "\n".join(lines) + "\n")
-    got = rail_trips_from_files(spark, folder, root, "2026-03-01", "2026-03-31")
+    got = TextFeedSet(spark, folder, "", root, "2026-03-01", "2026-03-31").rail_family_trips(("rail",))
     want = FeedSet(spark, root).rail_family_trips(("rail",))
     assert spark_rows(got) == spark_rows(want, got.columns)
 

@@ -75,6 +75,11 @@ class FeedSet:
     def in_force(self, mode: str) -> DataFrame:
         return tables.each_delivery(self.raw(mode)) if self.every_delivery else tables.in_force(self.raw(mode))
 
+    def file_days(self, mode: str) -> DataFrame:
+        """``mode, service_date`` of each day that has a file of the mode."""
+        dated = tables.with_file_date(self.raw(mode).select("feed_file").distinct(), mode)
+        return dated.where("service_date IS NOT NULL").select(F.lit(mode).alias("mode"), "service_date").distinct()
+
     @cached_property
     def routes(self) -> DataFrame:
         return self.table("gtfs_routes")

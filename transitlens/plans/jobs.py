@@ -21,6 +21,7 @@ from transitlens.operators.joins import broadcast_if_small
 from transitlens.operators.trips import TRIP_KEY
 from transitlens.plans import backfill as backfill_plan
 from transitlens.plans.feeds import FeedSet
+from transitlens.plans.text_feeds import TextFeedSet
 from transitlens.session import work_dir
 from transitlens.sources import catalog, lookups_json, slim_psv, tables, trips_json
 
@@ -262,6 +263,17 @@ def backfill_trips(spark: SparkSession, root: str, start=None, end=None, modes=p
     return backfill_plan.read_trips(spark, paths["trips"])
 
 
+def backfill_text_files(spark: SparkSession, folder: str, routes_file: str, root: str, start=None, end=None,
+                        modes=presets.ALL_MODES, out: str | None = None) -> DataFrame:
+    """As :func:`backfill_trips`, from the daily text files in ``folder`` and a GTFS ``routes.txt``.
+
+    ``root`` holds the line names.
+    """
+    out = out or work_dir(spark, "backfill")
+    paths = backfill_plan.store_days(TextFeedSet(spark, folder, routes_file, root, start, end), out, modes)
+    return backfill_plan.read_trips(spark, paths["trips"])
+
+
 def nest_stops(spark: SparkSession, root: str) -> DataFrame:
     """Raw stop rows nested per trip."""
     return trip_ops.nest_stops(FeedSet(spark, root).conformed())

@@ -36,9 +36,14 @@ from transitlens.operators.trips import TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA
 from transitlens.plans.backfill import write_partitioned
 from transitlens.plans.feeds import FeedSet
 from transitlens.sources import landed, tables
+from transitlens.sources.delimited import read_records
 from transitlens.sources.tables import DELIVERED_AT
 
 
+# Columns of Spark's file listing source.
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
 class IngestLayout:
     """Paths of the tables maintained by the ingestion."""
 
@@ -132,28 +137,26 @@ def run_text_ingest(spark: SparkSession, landing: str, tables_root: str, out: st
 
     Each delivery is a folder ``landing/<mode>/<delivery>/`` holding
     ``<FEED>_<yyyyMMdd>.txt`` files with a header line; a file's landing time
-    is its modification time.  Lines are bound to columns by their own
-    file's header inside each micro-batch, then applied as in
-    :func:`run_ingest`.
+    is its modification time.  Each micro-batch reads its new files, bound by
+    their own headers, and applies them as in :func:`run_ingest`.
     """
     layout = IngestLayout(out)
     for mode in modes:
         src = f"{landing.rstrip('/')}/{mode}"
         if not _exists(spark, src):
             continue
-        reader = spark.readStream
+        reader = spark.readStream.format("binaryFile").schema(_FILES)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        lines = reader.text(f"{src}/*").select(
-            "value", F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
+        # The stream only names the new files; their contents are not read here.
+        files = reader.load(f"{src}/*").select("path")
 
-        def apply_lines(batch: DataFrame, batch_id: int, m: str = mode) -> None:
-            rows = landed.bind_lines(batch, m, sep=sep).withColumnRenamed("file_name", "feed_file")
-            apply_batch(spark, rows.drop("file_path", "file_date"), batch_id, m, tables_root, layout, build)
+        def apply_files(batch: DataFrame, batch_id: int, m: str = mode) -> None:
+            paths = sorted(r.path for r in batch.collect())
+            rows = read_records(spark, paths, landed.FILE_SCHEMAS[m], sep)
+            apply_batch(spark, rows, batch_id, m, tables_root, layout, build)
 
-        query = (lines.writeStream.foreachBatch(apply_lines)
+        query = (files.writeStream.foreachBatch(apply_files)
                  .option("checkpointLocation", os.path.join(checkpoint, mode))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
