@@ -70,3 +70,13 @@ def clock_label(clock) -> Column:
 def date_label(d) -> Column:
     """English short weekday, day, short month and year: ``Mon 02 Mar 2026``."""
     return F.date_format(_col(d), "EEE dd MMM yyyy")
+
+
+def call_time(stop: Column) -> Column:
+    """When a trip was at an element of its stops: the event time, for buses the actual clock on the service date."""
+    return F.when(F.col("mode") == "bus", service_timestamp("service_date", stop["actual"])).otherwise(stop["event_ts"])
+
+
+def day_type(day) -> Column:
+    """``weekday`` or ``weekend``."""
+    return F.when(F.dayofweek(_col(day)).between(2, 6), F.lit("weekday")).otherwise(F.lit("weekend"))

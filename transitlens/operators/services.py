@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 
 from transitlens import presets
 from transitlens.functions.loads import effective_capacity, load_band
-from transitlens.functions.times import service_timestamp
+from transitlens.functions.times import call_time
 from transitlens.operators.elements import elements
 from transitlens.operators.joins import broadcast_if_small
 from transitlens.operators.trips import TRIP_KEY
 from transitlens.sources.tables import DELIVERED_AT
 
 
-def call_time(stop: Column) -> Column:
-    """When a trip was at an element of its stops: the event time, for buses the actual clock on the service date."""
-    return F.when(F.col("mode") == "bus", service_timestamp("service_date", stop["actual"])).otherwise(stop["event_ts"])
-
-
 def calls(trips: DataFrame) -> DataFrame:
     """One row per trip and stop: its earliest time there (``at``) and its greatest load there.
 
@@ -189,9 +184,11 @@ def trip_calls(trips: DataFrame, stops: DataFrame) -> DataFrame:
 
     ``stops`` is the bus stop lookup; other modes' stops are their own names.
     """
+    # Bus routes may be named like the lines whose capacity is doubled.
+    room = F.when(F.col("mode") == "bus", F.col("capacity")).otherwise(effective_capacity("line", "capacity"))
     rows = trips.select(
         *TRIP_KEY, "trip_name", "line", "direction", "peak_load",
-        effective_capacity("line", "capacity").alias("effective_capacity"), _band().alias("band"),
+        room.alias("effective_capacity"), load_band("peak_load", room).alias("band"),
         F.inline(F.transform("stops", lambda s, i: F.struct(
             (i + 1).alias("pos"), s["stop"].alias("stop"), call_time(s).alias("visit_ts"), s["load"].alias("load")))))
     names = broadcast_if_small(stops.select(F.lit("bus").alias("mode"), F.col("stop_id").alias("stop"), "name"))

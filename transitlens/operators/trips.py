@@ -117,8 +117,9 @@ def assemble_rail_family(events: DataFrame, codes: DataFrame) -> DataFrame:
         )).alias("stops"),
     )
     trips = map_line_codes(trips, codes)
-    trip_name = (F.when(F.col("mode") == "light_rail", F.col("trip_key"))
-                 .otherwise(shorten_trip_name("trip_key", "line")))
+    # Each mode has its own rule; an unmapped line may be named like one of another mode.
+    shortened = ((F.col("mode") == "rail") & (F.col("line") == "M1")) | ((F.col("mode") == "ferry") & (F.col("line") != "M1"))
+    trip_name = F.when(shortened, shorten_trip_name("trip_key", "line")).otherwise(F.col("trip_key"))
     return trips.select(
         *keys, trip_name.alias("trip_name"), "line", "origin", "destination", "start_ts",
         "capacity", "direction", "peak_load", "stops",

@@ -15,7 +15,7 @@ from transitlens import presets
 from transitlens.functions import loads as L
 from transitlens.functions import text as T
 from transitlens.functions import times as TM
-from transitlens.operators import cleaning, elements, quality, services, stats, views
+from transitlens.operators import cleaning, elements, journeys, patterns, places, quality, services, stats, views
 from transitlens.operators import trips as trip_ops
 from transitlens.operators.joins import broadcast_if_small
 from transitlens.operators.trips import TRIP_KEY
@@ -602,10 +602,17 @@ def boarding_surges(spark: SparkSession, root: str, times_usual: float = 2.0) ->
 
 def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
     """Trips added, removed or changed by each corrected delivery of a daily file."""
-    feeds = FeedSet(spark, root, every_delivery=True)
-    deliveries = _union([tables.with_file_date(feeds.raw(m).select("feed_file", "landed_at").distinct(), m)
-                         .select(F.lit(m).alias("mode"), "service_date", "feed_file", "landed_at") for m in presets.ALL_MODES])
-    return services.trip_changes(feeds.all_trips, deliveries)
+    frames, deliveries = {}, []
+    for mode in presets.ALL_MODES:
+        feed = tables.read_feed(spark, root, mode)
+        landed = feed.select("feed_file", "landed_at").distinct()
+        # Most files are delivered once; only the others can have changes.
+        again = broadcast_if_small(landed.groupBy("feed_file").count().where("count > 1").select("feed_file"))
+        frames[mode] = feed.join(again, "feed_file", "left_semi")
+        deliveries.append(tables.with_file_date(landed.join(again, "feed_file", "left_semi"), mode)
+                          .select(F.lit(mode).alias("mode"), "service_date", "feed_file", "landed_at"))
+    trips = FeedSet(spark, root, frames=frames, every_delivery=True).all_trips
+    return services.trip_changes(trips, _union(deliveries))
 
 
 def stored_trip_calls(spark: SparkSession, root: str) -> DataFrame:
@@ -631,3 +638,38 @@ def find_trip_calls(spark: SparkSession, stored: str, modes=None, start=None, en
             trips = trips.where(condition())
     found = services.trip_calls(trips, spark.read.parquet(f"{stored}/stops"))
     return found if stop is None else found.where(F.col("stop") == stop)
+
+
+# --- how passengers travel --------------------------------------------------------------
+
+def earliest_arrivals(spark: SparkSession, root: str, leaving: str = "08:00", stations: list[str] | None = None) -> DataFrame:
+    """How soon each rail-family stop can be reached from every other one, with changes."""
+    return journeys.earliest_arrivals(FeedSet(spark, root).rail_family_unified, leaving, stations)
+
+
+def passenger_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated passengers between every two stops of each line."""
+    return journeys.passenger_flows(FeedSet(spark, root).all_trips)
+
+
+def nearby_stops(spark: SparkSession, root: str, metres: float = 500.0) -> DataFrame:
+    """Bus stops within walking distance of each other and the routes gained by walking."""
+    fs = FeedSet(spark, root)
+    return places.nearby_stops(fs.stop_dimension, fs.bus_trips, metres)
+
+
+# --- patterns over many days --------------------------------------------------------------
+
+def vehicle_bunching(spark: SparkSession, root: str, share: float = 0.25) -> DataFrame:
+    """Where and when vehicles of a line ran bunched together, and how full they were."""
+    return patterns.vehicle_bunches(FeedSet(spark, root).all_trips, share)
+
+
+def usual_trip_load(spark: SparkSession, root: str) -> DataFrame:
+    """When each timetabled trip usually calls at its stops and how full it is."""
+    return patterns.usual_trips(FeedSet(spark, root).all_trips)
+
+
+def load_shift_dates(spark: SparkSession, root: str, least_days: int = 4) -> DataFrame:
+    """The dates from which a line was lastingly fuller or emptier."""
+    return patterns.load_shifts(FeedSet(spark, root).all_trips, least_days)

@@ -793,12 +793,48 @@ FROM (SELECT *, median(boardings) OVER w AS usual, count(*) OVER w AS days FROM
 WHERE boardings > 2 * usual"""
 
 
+_ROOM = f"(CASE WHEN mode = 'bus' THEN capacity ELSE {_eff()} END)"
 STORED_TRIP_CALLS = f"""
 SELECT {_K}, pos, trip_name, line, direction, stop, CASE WHEN mode = 'bus' THEN d.name ELSE stop END AS stop_name,
-       {_CALL_TS} AS visit_ts, load, peak_load, {_eff()} AS effective_capacity, {_band('peak_load', _eff())} AS band
+       {_CALL_TS} AS visit_ts, load, peak_load, {_ROOM} AS effective_capacity, {_band('peak_load', _ROOM)} AS band
 FROM ({_ALL_EL}) e LEFT JOIN ({BUS_STOP_DIMENSION}) d ON e.mode = 'bus' AND d.stop_id = e.stop"""
 
+VEHICLE_BUNCHING = f"""{_CALLS},
+gaps AS (SELECT *, hour("at") AS hour, epoch("at") - epoch(lag("at") OVER w) AS gap FROM calls
+         WINDOW w AS (PARTITION BY mode, service_date, line, direction, stop ORDER BY "at", trip_key)),
+marked AS (SELECT *, coalesce(gap <= 0.25 * avg(gap) OVER (PARTITION BY mode, line, direction, stop, hour), false) AS close FROM gaps),
+runs AS (SELECT *, count(*) FILTER (WHERE NOT close) OVER (
+           PARTITION BY mode, service_date, line, direction, stop ORDER BY "at", trip_key) AS run FROM marked)
+SELECT mode, service_date, line, direction, stop, min("at") AS started_at, max("at") AS ended_at, count(*) AS vehicles,
+       min(load) AS least_load, max(load) AS greatest_load
+FROM runs GROUP BY mode, service_date, line, direction, stop, run HAVING count(*) > 1"""
+
+USUAL_TRIP_LOAD = f"""
+WITH calls AS (
+  SELECT mode, trip_key, CASE WHEN isodow(service_date) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_type, seq, stop,
+         min(epoch({_CALL_TS}) - epoch(service_date::TIMESTAMP)) AS seconds, max(load) AS load, any_value({_eff()}) AS room
+  FROM ({_ALL_EL}) GROUP BY mode, trip_key, service_date, seq, stop)
+SELECT mode, trip_key, day_type, seq, stop, count(*) AS days, median(seconds)::DOUBLE AS usual_seconds,
+       median(load)::DOUBLE AS usual_load, count(*) FILTER (WHERE {_band('load', 'room')} IN ('red', 'maroon')) AS crowded_days
+FROM calls GROUP BY mode, trip_key, day_type, seq, stop"""
+
+NEARBY_STOPS = f"""
+WITH places AS (
+  SELECT stop_id, TRY_CAST(trim(lat) AS DOUBLE) AS lat, TRY_CAST(trim(lon) AS DOUBLE) AS lon FROM ({BUS_STOP_DIMENSION})
+  WHERE regexp_full_match(trim(lat), '[+-]?[0-9]+([.][0-9]+)?') AND regexp_full_match(trim(lon), '[+-]?[0-9]+([.][0-9]+)?')),
+served AS (SELECT DISTINCT stop, line FROM ({_ALL_EL}) WHERE mode = 'bus' AND stop IS NOT NULL AND line IS NOT NULL),
+pairs AS (
+  SELECT a.stop_id, b.stop_id AS near_stop_id, 2 * 6371000 * asin(sqrt(
+         sin((radians(a.lat) - radians(b.lat)) / 2) ** 2 + cos(radians(a.lat)) * cos(radians(b.lat)) * sin((radians(a.lon) - radians(b.lon)) / 2) ** 2)) AS metres
+  FROM places a, places b WHERE a.stop_id != b.stop_id AND abs(a.lat) <= 90 AND abs(b.lat) <= 90)
+SELECT stop_id, near_stop_id, metres, (SELECT count(*) FROM served s WHERE s.stop = near_stop_id AND NOT EXISTS (
+         SELECT 1 FROM served o WHERE o.stop = stop_id AND o.line = s.line)) AS new_routes
+FROM pairs WHERE metres <= 500"""
+
 REFERENCE_SQL = {
+    "vehicle_bunching": VEHICLE_BUNCHING,
+    "usual_trip_load": USUAL_TRIP_LOAD,
+    "nearby_stops": NEARBY_STOPS,
     "rail_trips": RAIL_TRIPS,
     "light_rail_trips": LIGHT_RAIL_TRIPS,
     "ferry_trips": FERRY_TRIPS,
