@@ -15,11 +15,12 @@ from transitlens import presets
 from transitlens.functions import loads as L
 from transitlens.functions import text as T
 from transitlens.functions import times as TM
-from transitlens.operators import cleaning, elements, journeys, patterns, places, quality, services, stats, views
+from transitlens.operators import cleaning, elements, journeys, patterns, places, quality, services, stats, summaries, views
 from transitlens.operators import trips as trip_ops
 from transitlens.operators.joins import broadcast_if_small
 from transitlens.operators.trips import TRIP_KEY
 from transitlens.plans import backfill as backfill_plan
+from transitlens.plans import viewer
 from transitlens.plans.feeds import FeedSet
 from transitlens.plans.text_feeds import TextFeedSet
 from transitlens.session import work_dir
@@ -571,6 +572,13 @@ def slim_rail_export(spark: SparkSession, root: str, out: str | None = None) ->
     return rows
 
 
+def publish_viewer_files(spark: SparkSession, root: str, start=None, end=None, out: str | None = None) -> DataFrame:
+    """Publishes the trip files, lookups and directory of the trip viewer; returns what each published file holds."""
+    out = out or work_dir(spark, "viewer-files")
+    viewer.publish(spark, root, out, start, end)
+    return viewer.published_files(spark, out)
+
+
 # --- services at a stop -------------------------------------------------------------
 
 def service_headways(spark: SparkSession, root: str) -> DataFrame:
@@ -673,3 +681,10 @@ def usual_trip_load(spark: SparkSession, root: str) -> DataFrame:
 def load_shift_dates(spark: SparkSession, root: str, least_days: int = 4) -> DataFrame:
     """The dates from which a line was lastingly fuller or emptier."""
     return patterns.load_shifts(FeedSet(spark, root).all_trips, least_days)
+
+
+def rolling_stop_load(spark: SparkSession, root: str, days: int = 7, out: str | None = None) -> DataFrame:
+    """How busy and full each stop was over the last days, for every date, from stored daily summaries."""
+    out = out or work_dir(spark, "stop-days")
+    backfill_plan.store_stop_days(FeedSet(spark, root), out)
+    return summaries.rolling_stop_load(backfill_plan.read_stop_days(spark, out), days)

@@ -831,7 +831,14 @@ SELECT stop_id, near_stop_id, metres, (SELECT count(*) FROM served s WHERE s.sto
          SELECT 1 FROM served o WHERE o.stop = stop_id AND o.line = s.line)) AS new_routes
 FROM pairs WHERE metres <= 500"""
 
+PUBLISH_VIEWER_FILES = f"""
+SELECT CASE mode WHEN 'rail' THEN 'RLOC' WHEN 'light_rail' THEN 'LLOC' WHEN 'ferry' THEN 'FLOC' ELSE 'BLOC' END
+         || strftime(service_date, '_%Y%m%d.json') || CASE WHEN mode = 'bus' THEN '.gz' ELSE '' END AS file_name,
+       mode, service_date, count(*) AS trips, sum(coalesce(len(stops), 0))::BIGINT AS calls
+FROM ({ALL_TRIPS}) WHERE service_date IS NOT NULL GROUP BY mode, service_date"""
+
 REFERENCE_SQL = {
+    "publish_viewer_files": PUBLISH_VIEWER_FILES,
     "vehicle_bunching": VEHICLE_BUNCHING,
     "usual_trip_load": USUAL_TRIP_LOAD,
     "nearby_stops": NEARBY_STOPS,
