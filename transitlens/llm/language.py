@@ -5,7 +5,8 @@ that they have in common, counting presence only.  A Nystroem map over landmark
 texts turns that kernel into features for one ridge regression per language.
 Everything after the presence vector is linear, so the landmarks, the map and
 the regressions multiply into one matrix, and a batch of texts is scored by a
-single matrix product.
+single matrix product.  Nearly every n-gram occurs somewhere in a very long text,
+so long texts are scored in pieces, whose scores are averaged.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from transitlens.llm.sampling import labelled_sample
 GRAM_BITS = 15
 _ORDERS = 4
 _BATCH_TEXTS = 128
+_PIECE_BYTES = 4000
 
 
 def presence(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -41,6 +43,27 @@ def _norm(found: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(found.sum(axis=1, dtype=np.int64), 1)).astype(np.float32)[:, None]
 
 
+def pieces(at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of about equal pieces of at most ``size`` bytes, and the text each belongs to; an empty text is one piece."""
+    length = np.diff(at)
+    count = np.maximum(1, -(-length // size))
+    owner = np.repeat(np.arange(len(length)), count)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    return np.append(at[owner] + within * length[owner] // count[owner], at[-1]), owner
+
+
+def text_scores(data: np.ndarray, at: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Each text's score for each language: the mean over its pieces, weighted by how much each piece tells."""
+    cuts, owner = pieces(at, _PIECE_BYTES)
+    total, weight = np.zeros((len(at) - 1, matrix.shape[1])), np.zeros((len(at) - 1, 1))
+    for a in range(0, len(owner), _BATCH_TEXTS):
+        bounds = cuts[a:a + _BATCH_TEXTS + 1]
+        found = presence(data[bounds[0]:bounds[-1]], bounds - bounds[0])
+        np.add.at(total, owner[a:a + _BATCH_TEXTS], found.astype(np.float32) @ matrix)
+        np.add.at(weight, owner[a:a + _BATCH_TEXTS], _norm(found))
+    return total / weight
+
+
 def fit(found: np.ndarray, languages: list[str], landmarks: int, penalty: float) -> tuple[list[str], np.ndarray]:
     """The languages and the matrix that maps a normalised presence row to their scores."""
     names = sorted(set(languages))
@@ -99,8 +122,7 @@ def identify_language(docs: DataFrame, trained_on, per_language: int = 400, land
                 part = texts.slice(a, _BATCH_TEXTS)
                 lang, score = ["und"] * len(part), np.zeros(len(part))
                 if names:
-                    found = presence(*words.text_bytes(part))
-                    values = (found.astype(np.float32) @ shared.value) / _norm(found)
+                    values = text_scores(*words.text_bytes(part), shared.value)
                     odds = np.exp(4 * (values - values.max(axis=1, keepdims=True)))
                     best = values.argmax(axis=1)
                     top = odds[np.arange(len(part)), best] / odds.sum(axis=1)
