@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from transitlens.llm import (contamination, language, licences, neighbours, packing, private, quality, repeats, scoring,
                              simhash)
 
@@ -124,6 +125,22 @@ def test_language_on_held_out_texts(spark):
     assert [(rows[i].lang_pred, rows[i].score) for i in (80, 81, 82)] == [("und", 0.0)] * 3
 
 
+def test_language_of_very_long_texts(spark):
+    known = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("lang IS NOT NULL AND length(text) > 200")
+    known = known.select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    by_lang = {r.lang: r.texts for r in known.where(held_out).groupBy("lang").agg(F.collect_list("text").alias("texts")).collect()}
+    long = []
+    for n, (lang, texts) in enumerate(sorted(by_lang.items())):
+        for i in range(4):
+            part = texts[i::4]
+            joined = " ".join(part)
+            long.append((-1 - 4 * n - i, joined * (200_000 // len(joined) + 1), lang))
+    told = known.unionByName(spark.createDataFrame(long, "doc_id long, text string, lang string"))
+    found = language.identify_language(told, ~held_out & (F.col("doc_id") >= 0)).where("doc_id < 0").collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang in long}
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(4)
     texts = [prose(rng, 40) if i % 2 else " ".join([prose(rng, 1)] * 40) for i in range(200)] + [None, ""]
@@ -196,7 +213,11 @@ def test_wrapped_licence_notice_is_found_once(spark):
         (0, 1, "GPL"), (1, 0, "MIT"), (1, 1, "Apache"), (1, 2, "GPL")]
 
 
-def test_nearest_vectors_recall_and_odd_vectors(spark):
+@pytest.mark.parametrize("limits", [{}, {"_CELL_ROWS": 50, "_SLICE_ROWS": 20, "_BLOCK_QUERIES": 3}],
+                         ids=["one cell", "many cells, slices and blocks"])
+def test_nearest_vectors_recall_and_odd_vectors(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(neighbours, name, value)
     rng = np.random.default_rng(8)
     points = rng.normal(size=(1500, 16))
     points[100:140] = points[100]

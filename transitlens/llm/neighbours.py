@@ -6,6 +6,8 @@ chi-square law.  A kd-tree over the projections cuts the vectors into cells.  A
 query first searches its own cell, then every cell that may still hold a nearer
 vector.  Within a cell, vectors are verified in the order of their projected
 distance until the chi-square test says that a nearer one is unlikely to follow.
+Crowded cells are cut into slices, and many queries of one cell into blocks, so
+no task holds more than a slice and a block.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from transitlens.llm.storage import stored
 PROJECTED = 12
 _CELL_ROWS = 4096
 _BLOCK_QUERIES = 2048
+_SLICE_ROWS = 16_384
 _STEP = 256
 
 
@@ -73,7 +76,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1))[:, None]
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, confidence: float = 0.96, sample_rows: int = 20_000,
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, confidence: float = 0.96, sample_rows: int = 200_000,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest cosines found for each query.
 
@@ -96,9 +99,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, confidence: float
     rows = stored(given.where(F.size("vector") == common["n"]).groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
     total = rows.count()
     matrix = np.random.default_rng(11).normal(size=(common["n"], PROJECTED))
-    chosen = F.pmod(F.xxhash64(F.lit("tree"), "vec_id"), F.lit(1_000_000)) / 1e6 < sample_rows / total
-    points = _unit(_vectors(rows.where(chosen).select("vector").toArrow()["vector"]))
-    points = points @ matrix if len(points) else np.zeros((0, PROJECTED))
+    chosen = F.pmod(F.xxhash64(F.lit("tree"), "vec_id"), F.lit(1_000_000_000)) / 1e9 < sample_rows / total
+
+    def project(batches):
+        for batch in batches:
+            if batch.num_rows:
+                near = _unit(_vectors(batch.column(0))) @ matrix
+                yield pa.RecordBatch.from_arrays([pa.array(list(near), pa.list_(pa.float64()))], names=["near"])
+
+    points = _vectors(rows.where(chosen).select("vector").mapInArrow(project, "near array<double>").toArrow()["near"])
+    points = points if len(points) else np.zeros((0, PROJECTED))
     axis, value, low, high = build_tree(points, min(total // _CELL_ROWS + 1, len(points) // 16 + 1))
     limit = chi_square_quantile(confidence, PROJECTED)
 
@@ -112,9 +122,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, confidence: float
     twins = Window.partitionBy("cell", "vector").orderBy("vec_id")
     data = placed.withColumn("twin", F.row_number().over(twins)).where(F.col("twin") <= k + 1).drop("twin")
     queries = placed.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", "cell")
-    blocks = max(1, -(-queries.count() // _BLOCK_QUERIES))
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block")
-    copies = data.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # A row per cell; equal vectors count once, since only few of them stay.
+    held_in = stored(placed.groupBy("cell").agg(
+        F.ceil(F.approx_count_distinct(F.xxhash64("vector")) / _SLICE_ROWS).cast("int").alias("slices")), "cell-slices")
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         out = [[], [], []]
@@ -146,11 +156,26 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, confidence: float
         return pa.table({"query_id": pa.array(out[0], pa.int64()), "vec_id": pa.array(out[1], pa.int64()),
                          "score": pa.array(out[2], pa.float64())})
 
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
     def run(asked: DataFrame) -> DataFrame:
-        return (asked.groupBy("cell", "block").cogroup(copies.groupBy("cell", "block"))
+        """The nearest vectors that each query finds in each slice of the cells it asks."""
+        wanted = asked.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_QUERIES).cast("int").alias("blocks"))
+        parts = F.broadcast(held_in.join(F.broadcast(wanted), "cell"))
+        each = {n: F.explode(F.sequence(F.lit(0), F.col(f"{n}s") - 1)) for n in ("slice", "block")}
+        one = {n: F.pmod(F.xxhash64(key), F.col(f"{n}s")).cast("int") for n, key in (("slice", "vec_id"), ("block", "query_id"))}
+        asking = asked.join(parts, "cell").withColumn("block", one["block"]).withColumn("slice", each["slice"])
+        held = data.join(parts, "cell").withColumn("slice", one["slice"]).withColumn("block", each["block"])
+        groups = ["cell", "slice", "block"]
+        # Both sides may come from one table; new aliases keep their columns apart.
+        asking = asking.select(*[F.col(c).alias(c) for c in ("query_id", "vector", "reach", *groups)])
+        return (asking.groupBy(groups).cogroup(held.drop("slices", "blocks").groupBy(groups))
                 .applyInArrow(search, "query_id long, vec_id long, score double"))
 
-    own = stored(run(queries.select("*", block, F.lit(4.0).alias("reach"))), "own-cell")
+    def best(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    own = stored(best(run(queries.withColumn("reach", F.lit(4.0)))).drop("rank"), "own-cell")
     found = own.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least"))
     reach = F.when(F.col("n") >= k, 2 - 2 * F.col("least") + 1e-12).otherwise(4.0)
 
@@ -170,7 +195,5 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, confidence: float
                                              names=["query_id", "vector", "cell", "reach"])
 
     asked = queries.join(found, "query_id", "left").select("query_id", "vector", "cell", reach.alias("reach"))
-    spread = asked.mapInArrow(others, "query_id long, vector array<double>, cell int, reach double").select("*", block)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (own.unionByName(run(spread)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    spread = stored(asked.mapInArrow(others, "query_id long, vector array<double>, cell int, reach double"), "other-cells")
+    return best(own.unionByName(run(spread))).select("query_id", "rank", "vec_id", "score")
