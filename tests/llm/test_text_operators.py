@@ -195,7 +195,10 @@ def test_reserved_rights_and_unlisted_licences(spark):
     rng = random.Random(9)
     notices = {"All rights reserved.": "Copyright", "Copyright (c) 2019 Ann Example": "Copyright",
                "Licensed under the Artistic License 2.0.": "unknown",
-               "Distributed under the Sleepycat Public License.": "unknown", "Released under the MIT License.": "MIT"}
+               "Distributed under the Sleepycat Public License.": "unknown", "Released under the MIT License.": "MIT",
+               "Licensed under the GNU Lesser General Public License, version 2.1.": "LGPL",
+               "Released under the GNU Affero General Public License.": "AGPL", "Licensed under the GPL.": "GPL",
+               "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA"}
     texts = [f"{prose(rng, 20)}\n{n}\n{prose(rng, 9)}" for n in notices]
     rows = licences.scan_licences(docs(spark, texts)).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in rows) == [(i, 1, f) for i, f in enumerate(notices.values())]

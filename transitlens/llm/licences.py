@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 
 # Usual notices of common licences, by SPDX-like family.
 NOTICES = {
+    "AGPL": ["Licensed under the GNU Affero General Public License, version 3.", "Licensed under the AGPL.",
+             "Released under the AGPL version 3 license.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+             "License, or (at your option) any later version."],
     "Apache": ["Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                "compliance with the License.",
@@ -33,6 +38,9 @@ NOTICES = {
               "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-NC-SA": ["Licensed under CC BY-NC-SA 4.0.",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                    "International License."],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0.",
                  "Text is available under the Creative Commons Attribution-ShareAlike License."],
     "Copyright": ["All rights reserved.", "Copyright (c)", "Copyright (c) by the authors. All rights reserved."],
@@ -42,7 +50,12 @@ NOTICES = {
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
             "(at your option) any later version.",
-            "Released under the GPL version 3 license."],
+            "Released under the GPL version 3 license.", "Licensed under the GPL."],
+    "LGPL": ["Licensed under the GNU Lesser General Public License, version 3.", "Licensed under the LGPL.",
+             "Released under the LGPL version 3 license.",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+             "License, or (at your option) any later version."],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT license.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction."],
@@ -57,12 +70,8 @@ NOTICES = {
 }
 UNKNOWN = "unknown"
 ORDINARY = "none"
-# A notice of a family has one of these words; other licences share the rest of the wording.
-_NAMES = {
-    "Apache": ["apache"], "BSD": ["bsd", "redistribution"], "CC-BY": ["cc", "creative"], "CC-BY-NC": ["nc", "noncommercial"],
-    "CC-BY-SA": ["sa", "sharealike"], "Copyright": ["copyright", "reserved"], "GPL": ["gnu", "gpl"], "MIT": ["mit", "hereby"],
-    "MPL": ["mozilla", "mpl"], UNKNOWN: [],
-}
+# Notices with fewer words only name a licence.
+_SHORT = 12
 # Words of notices that any text has; a line with no others begins no notice.
 _EVERYDAY = set("a all and any are as at available be by c can charge deal files following for forms from general in is it "
                 "later may met no of or part person provided text that the this to under use with without work written you "
@@ -100,6 +109,19 @@ def templates(spark: SparkSession) -> DataFrame:
     return _rows(spark, rows, "family:string,text:string").select("family", _grams(_words("text")).alias("template_grams"))
 
 
+def nameless() -> list[str]:
+    """Short notices without the words that only their own family uses, as licences that are not listed read."""
+    used = {family: set(re.findall(r"\w+", " ".join(texts).lower())) for family, texts in NOTICES.items()}
+    out = set()
+    for family in NOTICES.keys() - {UNKNOWN, "Copyright"}:
+        own = used[family].difference(*(words for other, words in used.items() if other != family))
+        for text in NOTICES[family]:
+            words = re.findall(r"\w+", text.lower())
+            if len(words) < _SHORT and own & set(words):
+                out.add(" ".join("other" if w in own else w for w in words))
+    return sorted(out)
+
+
 def train(ordinary: DataFrame, penalty: float = 0.002) -> tuple[dict[str, float], list[dict]]:
     """The score of each class for a paragraph without known words, and the weights per word or pair.
 
@@ -107,7 +129,8 @@ def train(ordinary: DataFrame, penalty: float = 0.002) -> tuple[dict[str, float]
     """
     spark = ordinary.sparkSession
     names = [ORDINARY, *NOTICES]
-    known = templates(spark).withColumnRenamed("template_grams", "grams").withColumn("weight", F.lit(20.0))
+    unlisted = _rows(spark, [{"text": t} for t in nameless()], "text:string").select(F.lit(UNKNOWN), _grams(_words("text")))
+    known = templates(spark).union(unlisted).toDF("family", "grams").withColumn("weight", F.lit(20.0))
     near = _rows(spark, [{"text": t} for t in _NEAR_MISSES], "text:string").withColumn("weight", F.lit(5.0))
     plain = (ordinary.select("text", F.lit(1.0).alias("weight")).unionByName(near)
              .select(F.lit(ORDINARY).alias("family"), _grams(_words("text")).alias("grams"), "weight"))
@@ -133,8 +156,7 @@ def scan_licences(docs: DataFrame, sure: float = 0.5, alike: float = 0.5, ordina
     text of all.  ``probability`` is the model's for the family; ``likeness`` is the
     share of a template's words and pairs that the notice has, for the best template
     of that family.  A notice that the model does not take for ordinary is ``unknown``
-    if its best family is below ``sure``, its likeness below ``alike``, or the
-    family's name is missing; adjacent unknown lines are one result.  Null and
+    if its best family is below ``sure`` or its likeness below ``alike``; adjacent unknown lines are one result.  Null and
     empty texts have no paragraphs; rows with equal ids and texts give one result each
     notice.  About ``ordinary_paragraphs`` corpus paragraphs without the usual
     words of notices teach the model what is ordinary.
@@ -160,23 +182,19 @@ def scan_licences(docs: DataFrame, sure: float = 0.5, alike: float = 0.5, ordina
     grams = _runs(picked, clues).select(*key, F.explode(_grams(_words("text"))).alias("gram"))
     scores = (grams.join(F.broadcast(table), "gram").groupBy(*key, "gram").agg(F.first("w").alias("w"))
               .groupBy(*key)
-              .agg(*[(F.sum(F.col("w")[i]) + F.lit(start[n])).alias(f"s{i}") for i, n in enumerate(names)]))
-    odds = [F.exp(F.col(f"s{i}") - F.greatest(*[F.col(f"s{j}") for j in range(len(names))])) for i in range(len(names))]
-    every = sum(odds[1:], odds[0])
-    best = F.array_max(F.array(*[F.struct((o / every).alias("probability"), F.lit(n).alias("family"))
-                                 for o, n in list(zip(odds, names, strict=True))[1:]]))
-    notices = (scores.where(odds[0] / every < 0.5)
+              .agg(F.array(*[F.sum(F.col("w")[i]) + F.lit(start[n]) for i, n in enumerate(names)]).alias("scores")))
+    odds = F.transform("scores", lambda x: F.exp(x - F.array_max("scores")))
+    shares = F.transform("odds", lambda x: x / F.aggregate("odds", F.lit(0.0), lambda total, y: total + y))
+    best = F.array_max(F.transform(F.slice("shares", 2, len(names) - 1), lambda p, i: F.struct(
+        p.alias("probability"), F.get(F.array(*map(F.lit, names[1:])), i).alias("family"))))
+    notices = (scores.withColumn("odds", odds).withColumn("shares", shares).where(F.col("shares")[0] < 0.5)
                .select(*key, best.alias("best"), _grams(_words("text")).alias("grams")))
     common = F.size(F.array_intersect("grams", "template_grams"))
     ratio = common / F.size("template_grams")
-    named = F.lit(False)
-    for family, own in _NAMES.items():
-        if own:
-            named = named | ((F.col("family") == family) & F.arrays_overlap("grams", F.array(*map(F.lit, own))))
     judged = (notices.join(F.broadcast(templates(spark)), F.col("best.family") == F.col("family"))
-              .groupBy(*key, "best").agg(F.max(ratio).alias("likeness"), F.max(F.when(ratio >= alike, common).otherwise(0)).alias("common"),
-                                         F.max(named).alias("named")))
-    confirmed = F.col("named") & (F.col("best.probability") >= sure) & (F.col("likeness") >= alike)
+              .groupBy(*key, "best").agg(F.max(ratio).alias("likeness"),
+                                         F.max(F.when(ratio >= alike, common).otherwise(0)).alias("common")))
+    confirmed = (F.col("best.probability") >= sure) & (F.col("likeness") >= alike)
     return _separate(judged.withColumn("family", F.when(confirmed, F.col("best.family")).otherwise(UNKNOWN)))
 
 
