@@ -34,14 +34,15 @@ NOTICES = {
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met:",
             "Released under the BSD 3-Clause License.", "Licensed under the BSD license."],
-    "CC-BY": ["Licensed under CC BY 4.0.",
+    "CC-BY": ["Licensed under CC BY 4.0.", "Licensed under CC BY 3.0.",
               "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
+    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY-NC 3.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-NC-SA": ["Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-SA": ["Licensed under CC BY-NC-SA 4.0.", "Licensed under CC BY-NC-SA 3.0.",
                     "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
                     "International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.",
+    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "Licensed under CC BY-SA 3.0.",
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
                  "Text is available under the Creative Commons Attribution-ShareAlike License."],
     "Copyright": ["All rights reserved.", "Copyright (c)", "Copyright (c) by the authors. All rights reserved."],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
