@@ -136,7 +136,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     dealt = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.col(text_col).cast("string").alias("text"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(chunks)).cast("int").alias("chunk"),
+        F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(chunks)).cast("int").alias("chunk"),
     )
     sent = dealt.groupBy("chunk").applyInArrow(
         _send(window, _RANGES_PER_PARTITION * partitions), "owner int, chunk int, hashes binary")
