@@ -111,3 +111,19 @@ def test_runs_are_published_once_after_they_end(spark, tmp_path):
     first = {("a", 0, 20, 4, "S", 80)}
     assert land(report("c", 70), report("c", 70, "T", pos=1)) == first
     assert land() == first | {("a", 50, 50, 1, None, 20), ("b", 20, 50 - second, 2, "S", 0), ("c", 70, 70, 2, "T", 20)}
+
+
+def test_published_files_are_read_once(spark, tmp_path):
+    out = str(tmp_path / "viewer")
+    tables = Tables(spark, str(tmp_path / "t"))
+    for trip in range(300):
+        metro_trip(tables, [20] * 20, key=f"made-up.{trip}", breakdown=False)
+    viewer.publish(spark, tables.write(), out)
+
+    def bytes_read() -> int:
+        return sum(s.getBytesRead() for s in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    assert [(r.trips, r.calls) for r in viewer.published_files(spark, out).collect()] == [(300, 6000)]
+    size = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(out) for name in names)
+    assert bytes_read() - before < 3 * size

@@ -105,14 +105,19 @@ def publish(spark: SparkSession, root: str, out: str, start=None, end=None) -> N
 
 
 def published_files(spark: SparkSession, out: str) -> DataFrame:
-    """Trips and calls in each file that the directory names, read back from the files."""
+    """Trips and calls in each file that the directory names, read back from the files.
+
+    Every line holds one trip of the file's array, so a task has one trip in memory and reads a file once.
+    """
     paths = [f"{out}/{folder}/{name}" for folder, names in published(spark, out).items() for name in names]
     schema = "file_name string, mode string, service_date date, trips bigint, calls bigint"
     if not paths:
         return spark.createDataFrame([], schema)
-    trips = spark.read.schema("STOPS array<string>").option("multiLine", True).option("mode", "FAILFAST").json(paths)
-    files = trips.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
-        F.count("*").alias("trips"), F.sum(F.coalesce(F.size("STOPS"), F.lit(0))).alias("calls"))
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"), F.regexp_extract("value", r"^[\[,]?(\{.*\}),?\]?$", 1).alias("doc"))
+    trips = lines.withColumn("trip", F.from_json("doc", "STOPS array<string>", {"mode": "FAILFAST"}))
+    files = trips.groupBy("file_name").agg(
+        F.count("*").alias("trips"), F.sum(F.coalesce(F.size("trip.STOPS"), F.lit(0))).alias("calls"))
     modes = F.create_map(*[F.lit(x) for pair in presets.MODE_BY_FEED.items() for x in pair])
     return files.select("file_name", modes[F.substring("file_name", 1, 4)].alias("mode"),
                         F.to_date(F.substring("file_name", 6, 8), presets.FILE_DATE_FORMAT).alias("service_date"), "trips", "calls")
