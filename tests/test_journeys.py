@@ -52,6 +52,12 @@ def test_earliest_arrivals_match_a_search(spark, folder):
     assert {(r.mode, r.service_date, r.from_stop, r.to_stop): (r.arrives_at, r.rides) for r in rows} == arrivals_by_search(trips.collect(), 8)
 
 
+def test_earliest_arrivals_across_slices_of_a_day(spark):
+    trips = FeedSet(spark, data_dir("sf0.001")).rail_family_unified.where("day(service_date) < 5").cache()
+    rows = journeys.earliest_arrivals(trips, slice_trips=3).collect()
+    assert {(r.mode, r.service_date, r.from_stop, r.to_stop): (r.arrives_at, r.rides) for r in rows} == arrivals_by_search(trips.collect(), 8)
+
+
 def test_earliest_arrival_changes_and_waits(spark, tmp_path):
     t = Tables(spark, str(tmp_path / "t"))
 

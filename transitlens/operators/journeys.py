@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,31 +16,71 @@ from transitlens.session import stored
 _DAY = ["mode", "service_date"]
 
 
-def earliest_arrivals(trips: DataFrame, leaving: str = "08:00", stations: list[str] | None = None) -> DataFrame:
+def _ride(trips: pa.Table, reached: pa.Table) -> pa.Table:
+    """The earliest arrivals with one more ride, on some trips of one day, from the stops reached so far."""
+    calls = trips["calls"].combine_chunks()
+    trip = np.repeat(np.arange(len(calls)), calls.value_lengths().to_numpy())
+    stop, at = (calls.flatten().field(i) for i in (0, 1))
+    at = at.cast(pa.int64()).to_numpy()
+    names = pa.concat_arrays([stop, reached["stop"].combine_chunks()]).dictionary_encode()
+    codes = names.indices.to_numpy()
+    stop, known = codes[:len(stop)], codes[len(stop):]
+    order = np.lexsort((at, stop))
+    first = np.searchsorted(stop[order], np.arange(len(names.dictionary) + 1))
+    origins = reached["from_stop"].combine_chunks().dictionary_encode()
+    since, origin = reached["arrives_at"].cast(pa.int64()).to_numpy(), origins.indices.to_numpy()
+    by_origin = np.argsort(origin, kind="stable")
+    cuts = np.searchsorted(origin[by_origin], np.arange(len(origins.dictionary) + 1))
+    never, found = np.iinfo(np.int64).max, []
+    for k in range(len(origins.dictionary)):
+        boarded = np.full(len(calls), never)
+        for i in by_origin[cuts[k]:cuts[k + 1]]:
+            there = order[first[known[i]]:first[known[i] + 1]]
+            there = there[np.searchsorted(at[there], since[i]):]
+            np.minimum.at(boarded, trip[there], at[there])
+        on = at > boarded[trip]
+        best = np.full(len(names.dictionary), never)
+        np.minimum.at(best, stop[on], at[on])
+        to = np.flatnonzero(best < never)
+        found.append((np.full(len(to), k), to, best[to]))
+    start, to, best = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (zip(*found, strict=True) if found else ((), (), ())))
+    day = {c: pa.repeat(trips[c][0], len(to)) if len(to) else trips[c].slice(0, 0) for c in _DAY}
+    return pa.table({**day, "from_stop": origins.dictionary.take(pa.array(start)), "stop": names.dictionary.take(pa.array(to)),
+                     "arrives_at": pa.array(best, pa.int64()).cast(pa.timestamp("us"))})
+
+
+def earliest_arrivals(trips: DataFrame, leaving: str = "08:00", stations: list[str] | None = None,
+                      slice_trips: int = 20_000) -> DataFrame:
     """The earliest arrival at every other stop for a passenger who leaves each stop at ``leaving``.
 
     Each round adds one ride.  It starts from the stops that the round before
     reached sooner than any round until then, boards each trip as early as it
-    can, and keeps the arrivals that are better still.  So a round
-    works on few rows after the first two or three, and the first round with the final time
-    has the least number of rides.  Rounds end when nothing improves.
+    can, and keeps the arrivals that are better still.  So the first round with
+    the final time has the least number of rides.  Rounds end when nothing improves.
+    A day's trips are dealt into slices of about ``slice_trips``, and a slice returns
+    only its earliest arrival for every two stops, so what a round shuffles
+    is the trips themselves and not every passenger on every trip.
     Changes need no time, and elements without a stop or a time are skipped.
     """
     hour, minute = (int(x) for x in leaving.split(":"))
     start = F.col("service_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hour), F.lit(minute))
-    calls = stored(
-        trips.select(*TRIP_KEY, F.explode("stops").alias("s")).select(*TRIP_KEY, F.col("s.stop").alias("stop"), call_time(F.col("s")).alias("at"))
-        .where("stop IS NOT NULL").where(F.col("at") >= start).distinct(), "calls")
-    origins = calls.select(*_DAY, "stop").distinct().withColumn("from_stop", F.col("stop"))
+    timed = F.transform("stops", lambda s: F.struct(s["stop"].alias("stop"), call_time(s).alias("at")))
+    calls = stored(trips.where("trip_key IS NOT NULL").select(*TRIP_KEY, F.filter(
+        timed, lambda c: c["stop"].isNotNull() & (c["at"] >= start)).alias("calls")).where("size(calls) > 0"), "calls")
+    most = calls.groupBy(*_DAY).count().agg(F.max("count")).first()[0] or 0
+    slices = most // slice_trips + 1
+    dealt = calls.select(*_DAY, F.pmod(F.xxhash64("trip_key"), F.lit(slices)).cast("int").alias("slice"), "calls")
+    origins = calls.select(*_DAY, F.explode("calls.stop").alias("stop")).distinct().withColumn("from_stop", F.col("stop"))
     if stations is not None:
         origins = origins.where(F.col("stop").isin(list(stations)))
     rounds = [stored(origins.select(*_DAY, "from_stop", "stop", start.alias("arrives_at"), F.lit(0).alias("rides")), "arrivals")]
     place = [*_DAY, "from_stop", "stop"]
+    part = [*_DAY, "slice"]
     while not rounds[-1].isEmpty():
-        boarded = (rounds[-1].join(calls, [*_DAY, "stop"]).where("at >= arrives_at")
-                   .groupBy(*TRIP_KEY, "from_stop").agg(F.min("at").alias("boarded_at")))
-        reached = (boarded.join(calls, TRIP_KEY).where("at > boarded_at")
-                   .groupBy(*place).agg(F.min("at").alias("arrives_at")))
+        begun = rounds[-1].select(*place, "arrives_at", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+        reached = (dealt.groupBy(*part).cogroup(begun.groupBy(*part))
+                   .applyInArrow(_ride, "mode string, service_date date, from_stop string, stop string, arrives_at timestamp_ntz")
+                   .groupBy(*place).agg(F.min("arrives_at").alias("arrives_at")))
         known = reduce(DataFrame.union, rounds).groupBy(*place).agg(F.min("arrives_at").alias("known_at"))
         better = reached.join(known, place, "left").where("known_at IS NULL OR arrives_at < known_at")
         rounds.append(stored(better.select(*place, "arrives_at", F.lit(len(rounds)).alias("rides")), "arrivals"))
