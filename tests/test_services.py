@@ -24,6 +24,18 @@ def test_quieter_service_prefers_the_later_of_two_equally_near(spark, tmp_path):
     assert [(r.trip_key, r.stop, r.alt_trip_key, r.shift_seconds) for r in rows] == [("full", "A", "late", 600)]
 
 
+def test_changes_between_lines_count_every_trip_and_build_trips_once(spark, tmp_path):
+    t = Tables(spark, str(tmp_path / "t"))
+    for trip in ("one", "two"):
+        bus_trip(t, [20, 40], trip=trip, start="08:00:00", stops=["A", "B"])
+    bus_trip(t, [80, 80], trip="next", route="333", start="08:12:00", stops=["B", "C"])
+    found = jobs.interchange_waits(spark, t.write())
+    row = found.where("from_line != '333'").collect()[0]
+    assert (row.stop, row.to_line, row.arrivals, row.connections) == ("B", "333", 2, 2)
+    # The stored calls are read, not the feeds again.
+    assert not any("_feed.parquet" in f for f in found.inputFiles())
+
+
 def test_corrected_delivery_reports_each_change(spark, tmp_path):
     t = Tables(spark, str(tmp_path / "t"))
     later = LANDED + dt.timedelta(days=1)

@@ -17,6 +17,7 @@ from transitlens.functions.times import call_time
 from transitlens.operators.elements import elements
 from transitlens.operators.joins import broadcast_if_small
 from transitlens.operators.trips import TRIP_KEY
+from transitlens.session import stored
 from transitlens.sources.tables import DELIVERED_AT
 
 
@@ -86,25 +87,28 @@ def interchange_waits(trips: DataFrame, within_minutes: int = 60) -> DataFrame:
 
     Every arrival meets the first departure of each other line and direction, at
     most ``within_minutes`` later.  Arrivals are matched with the lines of the
-    stop, not with their departures; a window then finds the departure.
+    stop, not with their departures; a window then finds the departure.  Trips of
+    a line that arrive at the same time are matched once and counted each.
     """
-    rows = calls(trips).where("line IS NOT NULL").withColumn(
-        "crowded", F.coalesce(_band().isin(*presets.CROWDED_BANDS), F.lit(False)))
+    rows = stored(calls(trips).where("line IS NOT NULL").select(
+        *TRIP_KEY, "stop", "line", "direction", "at", "arrives", "departs",
+        F.coalesce(_band().isin(*presets.CROWDED_BANDS), F.lit(False)).alias("crowded")), "calls")
     day = ["mode", "service_date", "stop"]
-    arriving = rows.where("arrives").select(*day, F.col("line").alias("from_line"), "at")
-    departing = rows.where("departs").select(
-        *day, F.col("line").alias("to_line"), F.col("direction").alias("to_direction"), "at",
-        F.struct("trip_key", "at", "crowded").alias("departure"))
+    arriving = rows.where("arrives").groupBy(*day, F.col("line").alias("from_line"), "at").agg(F.count("*").alias("arrivals"))
+    departing = rows.where("departs").groupBy(
+        *day, F.col("line").alias("to_line"), F.col("direction").alias("to_direction"), "at").agg(
+        F.min(F.struct("trip_key", "at", "crowded")).alias("departure"))
     wanted = arriving.join(departing.select(*day, "to_line", "to_direction").distinct(), day).where("from_line != to_line")
-    group = [*day, "to_line", "to_direction"]
     both = wanted.unionByName(departing, allowMissingColumns=True)
-    first = both.withColumn("departure", F.min("departure").over(Window.partitionBy(*group, "at")))
-    onward = Window.partitionBy(*group).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    met = (first.withColumn("next", F.last("departure", ignorenulls=True).over(onward)).where("from_line IS NOT NULL")
+    # A line has one departure for each time, so the last one seen from the end of the day is the next.
+    onward = (Window.partitionBy(*day, "to_line", "to_direction").orderBy(F.desc("at"))
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    met = (both.withColumn("next", F.last("departure", ignorenulls=True).over(onward)).where("from_line IS NOT NULL")
            .withColumn("wait", _seconds("at", "next.at")).where(F.col("wait") <= within_minutes * 60))
     waits = met.groupBy("mode", "stop", "from_line", "to_line", "to_direction").agg(
-        F.count(F.lit(1)).alias("connections"), F.avg("wait").alias("mean_wait"), F.count_if("next.crowded").alias("crowded"))
-    arrivals = arriving.groupBy("mode", "stop", "from_line").agg(F.count(F.lit(1)).alias("arrivals"))
+        F.sum("arrivals").alias("connections"), (F.sum(F.col("wait") * F.col("arrivals")) / F.sum("arrivals")).alias("mean_wait"),
+        F.sum(F.when(F.col("next.crowded"), F.col("arrivals")).otherwise(0)).alias("crowded"))
+    arrivals = arriving.groupBy("mode", "stop", "from_line").agg(F.sum("arrivals").alias("arrivals"))
     return waits.join(arrivals, ["mode", "stop", "from_line"]).select(
         "mode", "stop", "from_line", "to_line", "to_direction", "arrivals", "connections", "mean_wait", "crowded")
 
