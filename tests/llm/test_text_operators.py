@@ -13,8 +13,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from transitlens.llm import (contamination, language, licences, neighbours, packing, private, quality, repeats, scoring,
-                             simhash)
+from transitlens.llm import (contamination, language, licences, mixing, neighbours, packing, private, quality, repeats,
+                             scoring, simhash)
 
 SCHEMA = "doc_id long, text string, lang string, spans string, words string, chunk int"
 
@@ -169,6 +169,15 @@ def test_text_scores_beat_word_frequencies_on_texts_not_learned_from(spark):
     assert len(rows) == 30 and all(0 > r.score > r.base_score for r in rows)
 
 
+def test_spelling_is_learned_from_every_word(spark, monkeypatch):
+    found, fitted = [], mixing.fitted
+    monkeypatch.setattr(mixing, "fitted", lambda counts, learned: found.append(learned) or fitted(counts, learned))
+    spelled = [f"word{i * i}".encode() for i in range(300)]
+    scoring.fit_mixer(spark.createDataFrame([(w, 1) for w in spelled], "word binary, times long"), len(spelled), 40)
+    # Each bit of each word and of its closing space used one gate.
+    assert found[0][:64].sum() == 8 * sum(len(w) + 1 for w in spelled)
+
+
 def test_times_before_counts_earlier_places_only():
     assert scoring._times_before(np.array([3, 1, 3, 3, 1, 2])).tolist() == [0, 0, 1, 2, 1, 0]
     assert scoring._times_before(np.zeros(0, np.int64)).tolist() == []
