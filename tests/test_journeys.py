@@ -6,6 +6,7 @@ Trips, stops and loads of the hand-made cases are made up for the tests.
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -145,6 +146,11 @@ def test_bunch_starts_anew_after_a_long_gap(spark, tmp_path):
         (0, 2, 3, 0, 40), (58, 59, 2, 80, 100)]
 
 
+def test_trips_alone_are_left_out_before_runs_are_grouped(spark):
+    plan = jobs.vehicle_bunching(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"^Aggregate [^\n]*\n(\W*Project [^\n]*\n)?\W*Filter \(close", plan), plan[:600]
+
+
 def cuts_by_trial(values, least):
     found = []
     for k in range(len(values) // least):

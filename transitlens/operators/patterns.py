@@ -32,10 +32,12 @@ def vehicle_bunches(trips: DataFrame, share: float = 0.25) -> DataFrame:
     # A line or direction that is null is a group of its own.
     alike = [F.col(c).eqNullSafe(F.col(f"usual_{c}")) for c in (*line, "hour")]
     close = F.coalesce(F.col("gap") <= share * F.col("mean_gap"), F.lit(False))
-    runs = gaps.join(usual, alike, "left").withColumn("run", F.count_if(~close).over(order))
-    return (runs.groupBy("mode", "service_date", "line", "direction", "stop", "run").agg(
+    runs = gaps.join(usual, alike, "left").withColumn("close", close).select(
+        "*", F.count_if(~F.col("close")).over(order).alias("run"), F.lead("close", 1, False).over(order).alias("followed"))
+    # Most trips run alone; they are left out before the runs are grouped, which would hold each of them in memory.
+    return (runs.where("close OR followed").groupBy("mode", "service_date", "line", "direction", "stop", "run").agg(
         F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count("*").alias("vehicles"),
-        F.min("load").alias("least_load"), F.max("load").alias("greatest_load")).where("vehicles > 1").drop("run"))
+        F.min("load").alias("least_load"), F.max("load").alias("greatest_load")).drop("run"))
 
 
 def usual_trips(trips: DataFrame) -> DataFrame:
