@@ -196,3 +196,23 @@ def test_delivery_in_several_files_and_batches_is_applied_whole(spark, tmp_path)
     stops = ingest.stored_stops(spark, layout)
     assert spark_rows(stops) == spark_rows(feeds.stop_dimension, stops.columns)
     assert [r.peak_load for r in ingest.crowded_trip_alerts(spark, layout).collect()] == [400]
+
+
+def test_only_rows_that_build_trips_are_kept_but_every_delivery_counts(spark, tmp_path):
+    first = Tables(spark, str(tmp_path / "first"))
+    metro_trip(first, [0, 20, 40])
+    first_root = first.write()
+    again = Tables(spark, str(tmp_path / "again"))
+    # A corrected copy that has lost its rows for all card types, so it builds no trip.
+    metro_trip(again, [0, 20, 40])
+    again.data["rail_feed"] = [r | {"landed_at": LANDED + dt.timedelta(days=2), "row_id": r["row_id"] + 100}
+                               for r in again.data["rail_feed"] if presets.ALL_CARD_TYPES not in r["card_type"]]
+    again_root = again.write()
+    landing, out, ckpt = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    left = []
+    for src in (first_root, again_root):
+        tables.read_feed(spark, src, "rail").write.mode("append").parquet(f"{landing}/rail")
+        layout = ingest.run_ingest(spark, landing, first_root, out, ckpt, modes=("rail",))
+        left.append(ingest.stored_trips(spark, layout).count())
+    assert left == [1, 0]
+    assert spark.read.parquet(f"{layout.received}/rail").count() == 3 < len(first.data["rail_feed"])

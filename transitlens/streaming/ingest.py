@@ -4,12 +4,15 @@ A delivery is all rows with one ``(feed_file, landed_at)``; it may land in
 several files, and a run may start while it is still landing.  A file stream per
 mode picks up what has landed; ``foreachBatch`` then:
 
-1. adds the rows to the received rows, stored by ``feed_file`` and batch;
+1. adds the rows that trips are built from to the received rows, stored by batch;
 2. rebuilds the trips of every delivery that got rows in this batch, from all
    rows received for it, and stores them by mode, service day and delivery;
 3. for buses, merges the delivery's stops into the stop lookup, never
    changing a stop that an earlier delivery brought;
-4. appends the deliveries to the delivery log.
+4. adds the deliveries to the delivery log, which tells later batches where to
+   find their earlier rows.
+
+The streams of all modes run side by side and write to folders of their own.
 
 Readers take each day's trips from its latest delivery in the log.  So a later
 delivery replaces its day, even with no trips at all, an earlier one that
@@ -23,10 +26,10 @@ start both anew or neither.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from transitlens import presets
 from transitlens.functions.times import file_date
@@ -42,6 +45,7 @@ from transitlens.sources.tables import DELIVERED_AT
 
 # Columns of Spark's file listing source.
 _FILES = "path string, modificationTime timestamp, length long, content binary"
+_DELIVERY = "feed_file string, landed_at timestamp_ntz"
 
 
 class IngestLayout:
@@ -65,19 +69,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, mode: str, tables_root: str,
                 layout: IngestLayout, build=("trips", "stops")) -> None:
     """Applies the rows of one micro-batch of one mode."""
-    path = f"{layout.received}/{mode}"
-    write_partitioned(batch.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", "feed_file"),
-                      path, ("feed_file", "batch"))
-    received = spark.read.schema(StructType([*batch.schema, StructField("batch", LongType())])).parquet(path)
-    touched = received.where(F.col("batch") == batch_id).select("feed_file", "landed_at").distinct()
-    rows = received.drop("batch").join(broadcast_if_small(touched), ["feed_file", "landed_at"], "left_semi")
+    received, log = f"{layout.received}/{mode}", f"{layout.deliveries}/mode={mode}"
+    kept = cleaning.prefilter_rail_rows(batch) if mode == "rail" else batch
+    kept.write.mode("overwrite").parquet(f"{received}/batch={batch_id}")
+    # A rail delivery counts even if none of its rows is kept.
+    arrived = batch if mode == "rail" else spark.read.schema(batch.schema).parquet(f"{received}/batch={batch_id}")
+    touched = spark.createDataFrame(arrived.select("feed_file", "landed_at").distinct().collect(), _DELIVERY)
+    batches = {batch_id}
+    if _exists(spark, log):
+        earlier = spark.read.schema(f"{_DELIVERY}, batch long").parquet(log).join(F.broadcast(touched), ["feed_file", "landed_at"], "left_semi")
+        batches |= {r.batch for r in earlier.select("batch").distinct().collect()}
+    rows = (spark.read.schema(batch.schema).parquet(*[f"{received}/batch={b}" for b in sorted(batches)])
+            .join(F.broadcast(touched), ["feed_file", "landed_at"], "left_semi"))
     if "trips" in build:
         trips = FeedSet(spark, tables_root, frames={mode: rows}, every_delivery=True).trips((mode,))
-        parts = ("mode", "service_date", DELIVERED_AT)
-        write_partitioned(trips.select(*TRIP_COLUMNS, DELIVERED_AT).hint("rebalance", *parts), layout.trips, parts)
+        parts = ("service_date", DELIVERED_AT)
+        write_partitioned(trips.select(*TRIP_COLUMNS, DELIVERED_AT).drop("mode").hint("rebalance", *parts), f"{layout.trips}/mode={mode}", parts)
     if "stops" in build and mode == "bus":
         _merge_stops(spark, cleaning.bus_rows(rows, FeedSet(spark, tables_root).public_routes), batch_id, layout)
-    touched.select(F.lit(mode).alias("mode"), "feed_file", "landed_at").write.mode("append").parquet(layout.deliveries)
+    touched.coalesce(1).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
 
 def _merge_stops(spark: SparkSession, bus_rows: DataFrame, batch_id: int, layout: IngestLayout) -> None:
@@ -101,6 +111,26 @@ def _first_named(log: DataFrame) -> DataFrame:
     return log.groupBy("stop_id").agg(F.min_by(values, F.struct(*order)).alias("v")).select("stop_id", "v.*")
 
 
+def _take_landed(spark: SparkSession, landing: str, checkpoint: str, modes, read: Callable[[str, str], DataFrame],
+                 apply: Callable[[str, DataFrame, int], None]) -> None:
+    """Runs the streams of ``modes`` side by side until each has taken all that has landed.
+
+    If one fails, the others are stopped too; all go on from their checkpoints in the next run.
+    """
+    running = []
+    try:
+        for mode in modes:
+            src = f"{landing.rstrip('/')}/{mode}"
+            if _exists(spark, src):
+                running.append(read(mode, src).writeStream.foreachBatch(lambda batch, i, m=mode: apply(m, batch, i))
+                               .option("checkpointLocation", os.path.join(checkpoint, mode)).trigger(availableNow=True).start())
+        for query in running:
+            query.awaitTermination()
+    finally:
+        for query in running:
+            query.stop()
+
+
 def run_ingest(spark: SparkSession, landing: str, tables_root: str, out: str, checkpoint: str,
                modes=presets.ALL_MODES, files_per_batch: int | None = None,
                build=("trips", "stops")) -> IngestLayout:
@@ -112,21 +142,15 @@ def run_ingest(spark: SparkSession, landing: str, tables_root: str, out: str, ch
     ``build`` names what to keep: ``trips``, bus ``stops`` or both.
     """
     layout = IngestLayout(out)
-    for mode in modes:
-        src = f"{landing.rstrip('/')}/{mode}"
-        if not _exists(spark, src):
-            continue
-        schema = tables.read_feed(spark, tables_root, mode).schema
-        reader = spark.readStream.schema(schema)
+
+    def read(mode: str, src: str) -> DataFrame:
+        reader = spark.readStream.schema(tables.read_feed(spark, tables_root, mode).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        stream = reader.parquet(src)
-        query = (stream.writeStream
-                 .foreachBatch(lambda batch, i, m=mode: apply_batch(spark, batch, i, m, tables_root, layout, build))
-                 .option("checkpointLocation", os.path.join(checkpoint, mode))
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
+        return reader.parquet(src)
+
+    _take_landed(spark, landing, checkpoint, modes, read,
+                 lambda mode, batch, i: apply_batch(spark, batch, i, mode, tables_root, layout, build))
     return layout
 
 
@@ -141,25 +165,20 @@ def run_text_ingest(spark: SparkSession, landing: str, tables_root: str, out: st
     their own headers, and applies them as in :func:`run_ingest`.
     """
     layout = IngestLayout(out)
-    for mode in modes:
-        src = f"{landing.rstrip('/')}/{mode}"
-        if not _exists(spark, src):
-            continue
+
+    def read(mode: str, src: str) -> DataFrame:
         reader = spark.readStream.format("binaryFile").schema(_FILES)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The stream only names the new files; their contents are not read here.
-        files = reader.load(f"{src}/*").select("path")
+        return reader.load(f"{src}/*").select("path")
 
-        def apply_files(batch: DataFrame, batch_id: int, m: str = mode) -> None:
-            paths = sorted(r.path for r in batch.collect())
-            rows = read_records(spark, paths, landed.FILE_SCHEMAS[m], sep)
-            apply_batch(spark, rows, batch_id, m, tables_root, layout, build)
+    def apply_files(mode: str, batch: DataFrame, batch_id: int) -> None:
+        paths = sorted(r.path for r in batch.collect())
+        rows = read_records(spark, paths, landed.FILE_SCHEMAS[mode], sep)
+        apply_batch(spark, rows, batch_id, mode, tables_root, layout, build)
 
-        query = (files.writeStream.foreachBatch(apply_files)
-                 .option("checkpointLocation", os.path.join(checkpoint, mode))
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+    _take_landed(spark, landing, checkpoint, modes, read, apply_files)
     return layout
 
 
@@ -168,7 +187,7 @@ def _latest(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     day = F.lit(None).cast("date")
     for mode, feed in presets.FEED_BY_MODE.items():
         day = F.when(F.col("mode") == mode, file_date("feed_file", feed)).otherwise(day)
-    return (spark.read.parquet(layout.deliveries).groupBy("mode", day.alias("service_date"))
+    return (spark.read.schema(f"{_DELIVERY}, mode string, batch long").parquet(layout.deliveries).groupBy("mode", day.alias("service_date"))
             .agg(F.max("landed_at").alias(DELIVERED_AT)))
 
 
